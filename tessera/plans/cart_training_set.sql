@@ -1,0 +1,8 @@
+-- uses: cart_feature_table
+-- Rows and inputs the cart model trains and tunes on, from the cart feature table.
+SELECT user_pseudo_id, log_total_engaged_time_seconds, log_unique_categories_viewed, log_avg_price_viewed,
+       log_max_item_rep_views, item_focus_ratio, days_in_dataset, session_frequency_per_day,
+       view_items_per_session, is_returning_user, device_category, traffic_source, cart_label,
+       CASE WHEN data_split_label = 'VALIDATION' THEN 'EVAL' ELSE 'TRAIN' END AS hpo_split_col
+FROM cart_feature_table
+WHERE view_item_count > 0 AND data_split_label IN ('TRAIN', 'VALIDATION')

@@ -1,25 +1,33 @@
-from pyspark.sql import functions as F
+import pytest
 
-from tessera.plans import load_sql
-from tessera.plans import funnel
+from tessera.plans import funnel, load_sql
 from tests.oracle import assert_frames_match, duck, spark_pandas
 
+CASES = [
+    ("visitor_identity", funnel.visitor_identity_job, ["user_pseudo_id"]),
+    ("cart_feature_table", funnel.cart_feature_table_job, ["user_pseudo_id"]),
+    ("purchase_feature_table", funnel.purchase_feature_table_job, ["user_pseudo_id"]),
+    ("cart_training_set", funnel.cart_training_set_job, ["user_pseudo_id"]),
+    ("browse_depth", funnel.browse_depth_job, ["user_pseudo_id"]),
+    ("market_share", funnel.market_share_job, ["country"]),
+    ("funnel_conversion", funnel.funnel_conversion_job, ["stage"]),
+]
 
-def test_visitor_identity_matches_sql(spark, sf001):
-    got = spark_pandas(funnel.visitor_identity_job(spark, sf001))
-    want = duck(sf001, load_sql("visitor_identity"))
-    assert_frames_match(got, want, ["user_pseudo_id"])
 
+@pytest.mark.parametrize("name,job,key", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql(spark, sf001, name, job, key):
+    got = spark_pandas(job(spark, sf001))
+    want = duck(sf001, load_sql(name))
+    assert_frames_match(got, want, key)
 
-def test_cart_feature_table_matches_sql(spark, sf001):
-    table = funnel.cart_feature_table_job(spark, sf001)
-    assert table.columns == funnel.CART_TABLE_COLUMNS
-    got = spark_pandas(table)
-    want = duck(sf001, load_sql("cart_feature_table"))
-    assert_frames_match(got, want, ["user_pseudo_id"])
 
+@pytest.mark.parametrize("name,job,key", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql_on_odd_rows(spark, odd, name, job, key):
+    got = spark_pandas(job(spark, odd))
+    want = duck(odd, load_sql(name))
+    assert_frames_match(got, want, key)
 
-def test_cart_feature_table_on_odd_rows(spark, odd):
-    got = spark_pandas(funnel.cart_feature_table_job(spark, odd))
-    want = duck(odd, load_sql("cart_feature_table"))
-    assert_frames_match(got, want, ["user_pseudo_id"])
+
+def test_cart_columns(spark, sf0001):
+    assert funnel.cart_feature_table_job(spark, sf0001).columns == funnel.CART_TABLE_COLUMNS
+    assert funnel.purchase_feature_table_job(spark, sf0001).columns == funnel.PURCHASE_TABLE_COLUMNS
