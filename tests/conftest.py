@@ -7,7 +7,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
-from tessera.session import build_session  # noqa: E402
+from tessera.session import build_session
 
 
 def data_root() -> Path:
