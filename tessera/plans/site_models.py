@@ -15,8 +15,10 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,11 +93,33 @@ def site_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                         positive_probability().alias("probability"), "is_operating")
 
 
-def train_svm_site_job(spark: SparkSession, data_dir: str, reg: float = 0.01) -> DataFrame:
-    """Linear SVM comparison: signed margin and predicted class of each held-out store."""
+def one_standard_error_choice(strengths: Sequence[float], means: Sequence[float], stds: Sequence[float],
+                              folds: int) -> float:
+    """The strongest regularisation whose cross-validated AUC is within one standard
+    error of the best; on few stores this guards against a lucky weak penalty."""
+    best = max(range(len(means)), key=lambda i: means[i])
+    floor = means[best] - stds[best] / folds ** 0.5
+    return max(s for s, m in zip(strengths, means) if m >= floor)
+
+
+def train_svm_site_job(spark: SparkSession, data_dir: str,
+                       strengths: Sequence[float] = (0.001, 0.01, 0.1, 1.0, 10.0), folds: int = 5) -> DataFrame:
+    """Linear SVM comparison: signed margin and predicted class of each held-out store.
+
+    The regularisation strength is chosen by cross-validated AUC on the training
+    stores only (one-standard-error rule); held-out stores never influence it.
+    """
     rows = typed_frame(sites.site_model_frame_job(spark, data_dir))
-    svm = LinearSVC(featuresCol="features", labelCol="is_operating", regParam=reg, maxIter=200)
-    model = Pipeline(stages=[*site_stages(scale=True), svm]).fit(rows.where(~is_held_out(F.col("store_id"))))
+    train = rows.where(~is_held_out(F.col("store_id")))
+    svm = LinearSVC(featuresCol="features", labelCol="is_operating", maxIter=200)
+    pipeline = Pipeline(stages=[*site_stages(scale=True), svm])
+    grid = ParamGridBuilder().addGrid(svm.regParam, list(strengths)).build()
+    search = CrossValidator(estimator=pipeline, estimatorParamMaps=grid,
+                            evaluator=BinaryClassificationEvaluator(labelCol="is_operating",
+                                                                    rawPredictionCol="rawPrediction"),
+                            numFolds=folds, seed=SEED, parallelism=2).fit(train)
+    chosen = one_standard_error_choice(strengths, search.avgMetrics, search.stdMetrics, folds)
+    model = pipeline.fit(train, {svm.regParam: chosen})
     margin = vector_to_array(F.col("rawPrediction"))[1]
     return model.transform(rows.where(is_held_out(F.col("store_id")))).select(
         F.col("store_id").cast("long").alias("store_id"), margin.alias("margin"),
