@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import log1p0
 from tessera.operators import attributions, metrics
+from tessera.operators.backfill import backfill
 from tessera.plans import sites
 from tessera.plans.models import ALIAS, SEED, load_registered, model_name, positive_probability, save_registered
 from tessera.sources.tables import write_table
@@ -129,20 +130,41 @@ def train_svm_site_job(spark: SparkSession, data_dir: str,
 # ----------------------------------------------------------------------------- candidate sites
 
 
+VILLAGE_FILLS = ("footfall", "village_income", "village_spend", "rent_listings")
+VILLAGE_VALUES = sites.HEAD_COUNTS + ["median_income", "invoice_count_index", "invoice_sales_index", "rent"]
+
+
+def enrich_candidates(candidates: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Give each candidate row its village's footfall, income, spend and rent with
+    the same ordered fills (and the same lookup reductions) as the store table."""
+    out = candidates.withColumn("district", F.col("town")).withColumns(
+        {c: F.lit(None).cast("double") for c in VILLAGE_VALUES})
+    for name, on, assign, guard in sites.FILLS:
+        if name in VILLAGE_FILLS:
+            out = backfill(out, lookups[name], on, assign, guard)
+    return out
+
+
 def candidate_features(candidates: DataFrame) -> DataFrame:
-    """Model inputs of candidate rows; inputs a village office point lacks stay null
-    and are filled with the training medians saved in the model."""
+    """Model inputs of enriched candidate rows. The nearest-hotspot distance of a
+    village office is not measured; it and any input a village lacks are filled
+    with the training medians saved in the model."""
     own, rival = F.col("own_stores"), F.col("rival_stores")
     derived = {
         "is_convenience": (F.col("format") == "convenience").cast("double"),
         "people_per_store": F.try_divide(F.col("population").cast("double"), F.lit(1) + own + rival),
         "competitive_pressure": F.try_divide(rival.cast("double"), F.lit(1) + own),
+        "day_night_gap": F.col("weekday_day") - F.col("weekday_night"),
+        "log_rent": log1p0("rent"),
         "log_population": log1p0("population"),
+        "median_income": F.col("median_income"),
+        "weekday_day": F.col("weekday_day"),
+        "invoice_sales_index": F.col("invoice_sales_index"),
         "hotspot_count": F.col("hotspot_count").cast("double"),
         "own_stores": own.cast("double"),
         "rival_stores": rival.cast("double"),
     }
-    return candidates.select(*KEYS, *[(derived[c] if c in derived else F.lit(None).cast("double")).alias(c)
+    return candidates.select(*KEYS, *[(derived[c] if c in derived else F.lit(None)).cast("double").alias(c)
                                       for c in FEATURES])
 
 
@@ -161,7 +183,8 @@ def recommend(scored: DataFrame) -> DataFrame:
 
 
 def candidate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return candidate_features(sites.candidate_sites_job(spark, data_dir))
+    enriched = enrich_candidates(sites.candidate_sites_job(spark, data_dir), sites.load_lookups(spark, data_dir))
+    return candidate_features(enriched)
 
 
 def recommend_sites_job(spark: SparkSession, data_dir: str) -> DataFrame:
