@@ -118,7 +118,7 @@ def train_svm_site_job(spark: SparkSession, data_dir: str,
     search = CrossValidator(estimator=pipeline, estimatorParamMaps=grid,
                             evaluator=BinaryClassificationEvaluator(labelCol="is_operating",
                                                                     rawPredictionCol="rawPrediction"),
-                            numFolds=folds, seed=SEED, parallelism=2).fit(train)
+                            numFolds=folds, seed=SEED, parallelism=4).fit(train)
     chosen = one_standard_error_choice(strengths, search.avgMetrics, search.stdMetrics, folds)
     model = pipeline.fit(train, {svm.regParam: chosen})
     margin = vector_to_array(F.col("rawPrediction"))[1]
