@@ -137,7 +137,7 @@ def attribute(rows: DataFrame, model, features_col: str, keys: Sequence[str], sl
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.vstack([np.asarray(v, dtype=float) for v in pdf["_x"]]) if len(pdf) else np.zeros((0, width))
+            x = np.vstack([np.asarray(v, dtype=float) for v in pdf["_x"]])
             slots, bias = path_attributions(x, tables, width, scale)
             grouped = np.zeros((len(pdf), len(names)))
             np.add.at(grouped.T, group, slots.T)
