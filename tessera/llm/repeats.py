@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import in_bytes, partitions, read_corpus, staged
+from tessera.llm.common import discard, in_bytes, partitions, read_corpus, staged
 
 GRAM = 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -137,10 +137,17 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (own, at, gram, reach)], ["row", "at", "gram", "reach"])
 
     found = staged(texts.mapInArrow(find, "row long, at long, gram long, reach long"), "anchors")
-    reaches = found.groupBy("gram", "reach").agg(F.count("*").alias("n"), F.min("row").alias("one"))
-    grams = found.groupBy("gram").agg(F.count("*").alias("all"), F.min("reach").alias("low"), F.max("reach").alias("high")).where(F.col("all") > 1)
-    known = staged(reaches.join(grams.select("gram", (F.col("low") != F.col("high")).alias("mixed")), "gram"), "reaches")
-    again = staged(found.join(known, ["gram", "reach"]), "repeated_anchors")
+    grams = staged(found.groupBy("gram").count().where("count > 1").select("gram"), "repeated_grams")
+    repeated = staged(found.join(grams, "gram"), "repeated_anchors")
+    discard(found)
+    discard(grams)
+    reaches = staged(repeated.groupBy("gram", "reach").agg(F.count("*").alias("n"), F.min("row").alias("one")), "reaches")
+    kinds = reaches.groupBy("gram").agg((F.count("*") > 1).alias("mixed"))
+    known = staged(reaches.join(kinds, "gram"), "known_reaches")
+    again = staged(repeated.join(known, ["gram", "reach"]), "settled_anchors")
+    discard(repeated)
+    discard(reaches)
+    discard(known)
     inside = again.where("n > 1").select("row", F.greatest(F.col("at") - (windows - 1), F.lit(0)).alias("start"), (F.col("at") + length).alias("end"))
 
     # ends of repeats: every anchor not settled, and one stretch for each that is
