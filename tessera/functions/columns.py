@@ -98,6 +98,17 @@ def unit_hash(*parts: Column) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(float(2 ** 32))
 
 
+def row_hashes(columns: list[str]) -> list[Column]:
+    """Two hashes (192 bits) that are equal only for rows equal in every column.
+
+    They are taken from the row's JSON text with all nulls written out: Spark's own hash
+    functions skip nulls, so rows that differ in where a null or an empty item stands would
+    share their hashes.
+    """
+    text = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return [F.xxhash64(text).alias("_h1"), F.md5(text).alias("_h2")]
+
+
 def normal_quantile(p: float) -> float:
     from statistics import NormalDist
     return NormalDist().inv_cdf(p)

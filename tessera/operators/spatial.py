@@ -90,8 +90,7 @@ def weighted_points(df: DataFrame, lat: str, lon: str, by: Sequence[str] = (), p
 
 
 def nearest(left: DataFrame, right: DataFrame, key: str, order: Sequence[str], start_radius_m: float = 500.0,
-            left_lat: str = "lat", left_lon: str = "lon", right_lat: str = "r_lat", right_lon: str = "r_lon",
-            max_rounds: int = 20) -> DataFrame:
+            left_lat: str = "lat", left_lon: str = "lon", right_lat: str = "r_lat", right_lon: str = "r_lon") -> DataFrame:
     """For each left row (unique ``key``), the nearest right row; ties by ``order``.
 
     Searches a radius, accepts a nearest match only if it lies within that radius
@@ -107,7 +106,7 @@ def nearest(left: DataFrame, right: DataFrame, key: str, order: Sequence[str], s
     max_lat = max_abs_latitude((todo, left_lat), (right, right_lat))
     found = []
     radius = start_radius_m
-    for _ in range(max_rounds):
+    while True:
         best = F.min(F.struct(F.col("distance_m"), *[F.col(o) for o in order])).alias("_b")
         hits = (pairs_within(todo, right, radius, left_lat, left_lon, right_lat, right_lon, max_lat)
                 .groupBy(key).agg(best)

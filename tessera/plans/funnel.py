@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import (event_param_int, log1p0, parse_event_date, per_session_seconds,
+from tessera.functions.columns import (event_param_int, log1p0, parse_event_date, per_session_seconds, row_hashes,
                                        safe_ratio)
 from tessera.operators.skew import SALT, salted_join
 from tessera.sources.tables import scan_events, write_table
@@ -67,16 +67,6 @@ PURCHASE_TABLE_COLUMNS = CART_FEATURE_COLUMNS + [
     "purchase_label", "purchase_revenue", "data_split_label"]
 
 
-def row_fingerprint(df: DataFrame) -> list[Column]:
-    """Two independent hashes over every column of the raw row (96 bits together).
-
-    They are only ever compared between rows that already agree on visitor,
-    timestamp, shard and event name, so equal fingerprints mean equal rows.
-    """
-    cols = [F.col(c) for c in df.columns]
-    return [F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")]
-
-
 DEDUP_KEYS = [USER, TS, DATE, NAME, "_h1", "_h2"]
 
 
@@ -99,7 +89,7 @@ def flatten_events(market: DataFrame) -> DataFrame:
         event_param_int("event_params", "engagement_time_msec").alias("engagement_ms"),
         F.col("ecommerce.purchase_revenue_in_usd").alias("revenue"),
         F.col("items"),
-        *row_fingerprint(market))
+        *row_hashes(market.columns))
 
 
 def visitor_identity(market: DataFrame, unknown: str = DEFAULT.unknown) -> DataFrame:
@@ -310,7 +300,7 @@ def market_share(events: DataFrame, config: FunnelConfig = DEFAULT) -> DataFrame
     """Traffic and purchase revenue per country, with shares, over distinct in-range rows."""
     rows = events.where(F.col(DATE).between(config.start, config.end)).where(F.col(USER).isNotNull())
     flat = rows.select(F.col(USER), F.col(TS), F.col(DATE), F.col(NAME), F.col("geo.country").alias("country"),
-                       F.col("ecommerce.purchase_revenue_in_usd").alias("revenue"), *row_fingerprint(rows))
+                       F.col("ecommerce.purchase_revenue_in_usd").alias("revenue"), *row_hashes(rows.columns))
     distinct = flat.dropDuplicates(DEDUP_KEYS)
     per_visitor = distinct.groupBy("country", USER).agg(
         F.count(F.lit(1)).alias("events"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import row_hashes
 from tessera.plans import funnel
 from tessera.sources.tables import read_table
 
@@ -51,7 +52,7 @@ def item_view_leaders(events: DataFrame, top: int = 20) -> DataFrame:
     views = events.where(F.col("event_name") == "view_item")
     keys = F.transform(F.col("items"), lambda x: F.coalesce(x["item_id"], x["item_name"]))
     distinct_rows = (views.select(USER, "event_timestamp", "event_date", "event_name",
-                                  *funnel.row_fingerprint(views), keys.alias("keys"))
+                                  *row_hashes(views.columns), keys.alias("keys"))
                      .dropDuplicates(funnel.DEDUP_KEYS))
     counts = (distinct_rows.select(F.explode("keys").alias("item_key")).where(F.col("item_key").isNotNull())
               .groupBy("item_key").agg(F.count(F.lit(1)).alias("views_approx")))

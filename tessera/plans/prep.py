@@ -164,9 +164,8 @@ def correlation_matrix(rows: DataFrame, features: Sequence[str] = MODEL_INPUTS)
         for b in features[i + 1:]:
             both = _x(a).isNotNull() & _x(b).isNotNull()
             xa, xb = F.when(both, _x(a)), F.when(both, _x(b))
-            defined = (F.count_if(both) >= 2) & (F.var_pop(xa) > 0) & (F.var_pop(xb) > 0)
-            r = F.least(F.greatest(F.corr(xa, xb), F.lit(-1.0)), F.lit(1.0))
-            aggs += [F.count_if(both).alias(f"n{k}"), F.when(defined, r).alias(f"r{k}")]
+            r = F.try_divide(F.covar_pop(xa, xb), F.stddev_pop(xa) * F.stddev_pop(xb))  # null if either is constant
+            aggs += [F.count_if(both).alias(f"n{k}"), F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias(f"r{k}")]
             structs.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
                                     F.col(f"n{k}").alias("n"), F.col(f"r{k}").alias("r")))
             k += 1

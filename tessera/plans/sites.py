@@ -23,7 +23,6 @@ from tessera.sources.tables import read_table, write_table
 NOT_FOUND = "找不到"  # the source's spelling of "area not found"
 RADIUS_M = 500.0
 HEAD_COUNTS = ["weekday_night", "weekday_day", "holiday_night", "holiday_day"]
-MAX_BRANDS = 10_000
 
 LOOKUPS = ["area_fixes", "footfall", "village_income", "village_population", "village_spend", "store_geocodes",
            "rent_listings"]
@@ -131,14 +130,6 @@ def locate_stores(table: DataFrame, villages: DataFrame) -> DataFrame:
         F.col("v_village").alias("village"), "distance_m", agrees.alias("area_agrees"))
 
 
-def brand_list(table: DataFrame) -> list[tuple[str, str]]:
-    """Distinct (company, format) pairs, checked to stay a small bounded list."""
-    rows = table.select("company", "format").distinct().limit(MAX_BRANDS + 1).collect()
-    if len(rows) > MAX_BRANDS:
-        raise ValueError(f"more than {MAX_BRANDS} brands; candidate generation expects a bounded brand list")
-    return sorted((r["company"], r["format"]) for r in rows)
-
-
 def candidate_sites(table: DataFrame, villages: DataFrame, hotspots: DataFrame,
                     radius_m: float = RADIUS_M) -> DataFrame:
     """Every village office with every brand, with population and competition around the office."""
@@ -149,7 +140,7 @@ def candidate_sites(table: DataFrame, villages: DataFrame, hotspots: DataFrame,
     by_company = (pairs_within(offices, store_points, radius_m).groupBy(*keys, "r_company")
                   .agg(F.sum("r_n").alias("n")))
     totals = by_company.groupBy(*keys).agg(F.sum("n").alias("all_stores"))
-    brands = F.array(*[F.struct(F.lit(c).alias("company"), F.lit(f).alias("format")) for c, f in brand_list(table)])
+    brands = table.select(F.collect_set(F.struct("company", "format"))).scalar()
     has_point = F.col("lat").isNotNull() & F.col("lon").isNotNull()
     rows = offices.select(*keys, "population", has_point.alias("_has"), F.explode(brands).alias("b")).select(
         *keys, "population", "_has", "b.company", "b.format")

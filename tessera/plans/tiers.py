@@ -72,7 +72,6 @@ def incentive_breakeven(report: DataFrame, margins: Sequence[float] = MARGINS, d
     uplift = F.when(F.col("tier") == "high",
                     F.when(F.lit(discount) < m, p * F.lit(discount) / (m - F.lit(discount))))
     uplift = uplift.otherwise(F.when(m * aov > F.lit(shipping), p * F.lit(shipping) / (m * aov - F.lit(shipping))))
-    uplift = F.when(aov.isNotNull(), uplift)
     grid = F.explode(F.array(*[F.lit(float(x)) for x in margins]))
     return (report.where(F.col("tier").isin("high", "medium"))
             .select("tier", "natural_rate", "aov", grid.alias("margin"))

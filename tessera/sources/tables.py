@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +56,16 @@ def scan_events(spark: SparkSession, data_dir: str, start: str, end: str,
     return events.where(F.col("event_date").between(start, end))
 
 
+def read_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if nothing was written there yet. Other read errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def new_version() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
 
@@ -69,9 +81,8 @@ def _record(spark: SparkSession, kind: str, name: str, alias: str, version: str,
 
 def latest_path(spark: SparkSession, kind: str, name: str, alias: str = "") -> str | None:
     """Path of the newest registered version of a table or model, or None."""
-    try:
-        catalog = spark.read.schema(CATALOG_SCHEMA).parquet(_catalog_path(spark))
-    except Exception:
+    catalog = read_written(lambda: spark.read.schema(CATALOG_SCHEMA).parquet(_catalog_path(spark)))
+    if catalog is None:
         return None
     rows = (catalog.where((F.col("kind") == kind) & (F.col("name") == name) & (F.col("alias") == alias))
             .orderBy(F.col("written_at").desc(), F.col("version").desc()).limit(1).collect())

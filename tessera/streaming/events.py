@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.functions.columns import event_param_int
+from tessera.functions.columns import event_param_int, row_hashes
 from tessera.session import shared_dir
 from tessera.sources.schemas import WEB_EVENTS
-from tessera.sources.tables import table_path
+from tessera.sources.tables import read_written, table_path
 
 USER = "user_pseudo_id"
 TS = "event_timestamp"
@@ -82,9 +82,8 @@ def changelog_writer(path: str):
 
 def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
     """Newest row per key of a changelog table (None if nothing was written yet)."""
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
+    log = read_written(lambda: spark.read.parquet(path))
+    if log is None:
         return None
     values = [c for c in log.columns if c not in keys and c != BATCH]
     latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
@@ -146,16 +145,10 @@ def stream_daily_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fingerprinted(events: DataFrame) -> DataFrame:
-    """Visitor rows with two independent hashes of the whole raw row (96 bits).
-
-    A row counts once per (visitor, timestamp, shard, event, fingerprint): rows
-    equal in every column share the key, and unequal rows that agree on the first
-    four would also need both hashes to collide to be merged.
-    """
-    cols = [F.col(c) for c in events.columns]
+    """Visitor rows with hashes of the whole raw row, so that repeats of a row share their keys."""
     return events.where(F.col(USER).isNotNull()).select(
         USER, TS, DATE, NAME,
-        F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"),
+        *row_hashes(events.columns),
         event_param_int("event_params", "ga_session_id").alias("session_id"),
         event_param_int("event_params", "engagement_time_msec").alias("engagement_ms"))
 

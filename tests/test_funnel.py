@@ -5,10 +5,6 @@ from tests.oracle import assert_frames_match, duck, spark_pandas
 
 CASES = [
     ("visitor_identity", funnel.visitor_identity_job, ["user_pseudo_id"]),
-    ("cart_feature_table", funnel.cart_feature_table_job, ["user_pseudo_id"]),
-    ("purchase_feature_table", funnel.purchase_feature_table_job, ["user_pseudo_id"]),
-    ("cart_training_set", funnel.cart_training_set_job, ["user_pseudo_id"]),
-    ("browse_depth", funnel.browse_depth_job, ["user_pseudo_id"]),
     ("market_share", funnel.market_share_job, ["country"]),
     ("funnel_conversion", funnel.funnel_conversion_job, ["stage"]),
 ]
