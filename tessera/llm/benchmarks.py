@@ -96,7 +96,7 @@ def _per_task(docs: DataFrame, size: int, add: Callable[[list[list[bytes]], np.n
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.float32)
         for batch in batches:
-            for part in in_bytes(texts_of(batch.column("text")), len, 4 << 20):
+            for part in in_bytes(texts_of(batch.column("text")), len, 1 << 20):
                 add([words_of(t) for t in part], total)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
 
@@ -155,7 +155,7 @@ def find_items(docs: DataFrame, items: list[tuple[int, str]], n_docs: int, cosin
         vocabulary, project, latent = shared.value
         for batch in batches:
             rows, found = batch.column("row").to_pylist(), []
-            for part in in_bytes(enumerate(texts_of(batch.column("text"))), lambda x: len(x[1]), 4 << 20):
+            for part in in_bytes(enumerate(texts_of(batch.column("text"))), lambda x: len(x[1]), 1 << 20):
                 lists = [words_of(t) for _, t in part]
                 first, terms, text, number = _passages(*_entries(lists, vocabulary))
                 best: dict[tuple[int, int], tuple] = {}
