@@ -13,10 +13,11 @@ import functools
 import hashlib
 import json
 import os
+import unicodedata
 
 import numpy as np
 
-MOST_WORDS = 1_500_000  # entries kept per worker before the table starts afresh
+MOST_WORDS = 1_000_000  # entries kept per worker before the table starts afresh
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -65,6 +66,12 @@ class _Words(dict):
         return number
 
 
+def gathered(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Places of several stretches, one stretch after another."""
+    ends = np.cumsum(size)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + size, size)
+
+
 class WordEncoder:
     """Ids or counts of texts, as the library gives them without added special tokens."""
 
@@ -88,6 +95,13 @@ class WordEncoder:
             if len(mark) != 1 or any(c.isspace() for t in special for c in t):
                 self.mode = None
             self.mark_id = mark[0]
+            # tokens that begin (spaced) or end (bare) a word, and the tokens of stops after a word
+            vocabulary = self.library.get_vocab(with_added_tokens=False)
+            edge = {"spaced": lambda t: t.startswith("Ġ"), "bare": lambda t: t.endswith(self.library.model.end_of_word_suffix or "\0")}.get(self.mode)
+            self.edge = np.zeros(max(vocabulary.values()) + 3, bool)
+            self.edge[[i for t, i in vocabulary.items() if edge and edge(t)]] = True
+            self.edge = self.edge if self.edge.any() else None
+            self.stops = {c: ids[0] for c in ".," if len(ids := self._encode([c])[0]) == 1 and ids[0]}
             size = self.library.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2") if size <= 1 << 16 else np.dtype("<u4")
         self.words = {"": _Words(), " ": _Words()}  # by what stands before the word
@@ -115,18 +129,61 @@ class WordEncoder:
         return [("", np.fromiter(map(self.words[""].__getitem__, first), np.int64, len(first))),
                 (" ", np.fromiter(map(self.words[" "].__getitem__, rest), np.int64, len(rest)))]
 
+    def _plain(self, word: str) -> bool:
+        """Whether a word is one piece for the tokenizer: letters only, before and after its normalisation."""
+        return word.isalpha() and (word.isascii() or unicodedata.is_normalized("NFC", word) and word.lower().isalpha())
+
+    def _joined(self, words: list[str], before: str, plain: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of several words sent as one text, and where each word's ids start.
+
+        Plain words are told apart by their first or last token; others need a mark between them.
+        """
+        starts, ids = [np.zeros(1, np.int64)], [np.zeros(0, np.uint32)]
+        for at in range(0, len(words), 5_000):
+            part = words[at:at + 5_000]
+            text = (before or " ").join(["", *part]) if plain else self.mark.join(before + w for w in part) + self.mark
+            got = np.asarray(self._encode([text])[0], np.uint32)
+            if not plain:
+                marks = np.flatnonzero(got == self.mark_id)
+                ends = marks + 1 - np.arange(1, len(part) + 1)
+                got = got[got != self.mark_id]
+            elif self.mode == "spaced":
+                ends = np.append(np.flatnonzero(self.edge[got])[1:], len(got))
+            else:
+                ends = np.flatnonzero(self.edge[got]) + 1
+            assert len(ends) == len(part)
+            starts.append(starts[-1][-1] + ends)
+            ids.append(got)
+        return np.concatenate(starts), np.concatenate(ids)
+
     def _learn(self) -> None:
         for before, table in self.words.items():
-            starts, ids = [table.starts], [table.ids]
-            for at in range(0, len(table.new), 5_000):
-                part = table.new[at:at + 5_000]
-                got = np.asarray(self._encode([self.mark.join(before + w for w in part) + self.mark])[0], np.uint32)
-                marks = np.flatnonzero(got == self.mark_id)
-                assert len(marks) == len(part)
-                starts.append(starts[-1][-1] + marks + 1 - np.arange(1, len(part) + 1))
-                ids.append(got[got != self.mark_id])
-            if table.new:
-                table.starts, table.ids, table.new = np.concatenate(starts), np.concatenate(ids), []
+            if not table.new:
+                continue
+            # a full stop or comma after a plain word is a token of its own
+            stems, others, place, tail = _Words(), [], [], []
+            for w in table.new:
+                stem, end = (w[:-1], self.stops[w[-1]]) if w[-1:] in self.stops and len(w) > 1 else (w, 0)
+                if self.edge is not None and (before or self.mode == "bare") and self._plain(stem):
+                    place.append(stems[stem])
+                    tail.append(end)
+                else:
+                    place.append(-1 - len(others))
+                    tail.append(0)
+                    others.append(w)
+            starts, ids = self._joined(stems.new, before, True)
+            more, rest = self._joined(others, before, False)
+            starts, ids = np.append(starts, more[1:] + starts[-1]), np.concatenate([ids, rest])
+            place, tail = np.array(place), np.array(tail, np.uint32)
+            place = np.where(place < 0, len(stems) - 1 - place, place)
+            size = starts[place + 1] - starts[place]
+            ends = np.cumsum(size + (tail > 0))
+            out = np.repeat(tail, size + (tail > 0))
+            inside = np.ones(len(out), bool)
+            inside[ends[tail > 0] - 1] = False
+            out[inside] = ids[gathered(starts[place], size)]
+            table.starts = np.append(table.starts, table.starts[-1] + ends)
+            table.ids, table.new = np.append(table.ids, out), []
 
     def _prepare(self, texts: list[str]) -> list:
         if sum(map(len, self.words.values())) > MOST_WORDS:
@@ -156,9 +213,7 @@ class WordEncoder:
                 out.append(np.asarray(self._encode([text])[0] if text else [], self.dtype).tobytes())
                 continue
             table, n = self.words[""], parts[0][1]
-            first, size = table.starts[n], table.starts[n + 1] - table.starts[n]
-            ends = np.cumsum(size)
-            out.append(table.ids[np.arange(ends[-1]) + np.repeat(first - ends + size, size)].astype(self.dtype).tobytes())
+            out.append(table.ids[gathered(table.starts[n], table.starts[n + 1] - table.starts[n])].astype(self.dtype).tobytes())
         return out
 
 
