@@ -8,7 +8,7 @@ Reading: ``spark.read.format("warc")`` plans files into partitions by size. Equa
 on ``record_type`` and on ``record_id``, ``target_uri``, ``refers_to`` and ``digest`` are
 pushed down: headers are parsed first, and the block of a record that they rule out, or
 any block with option ``payload`` set to ``false``, is skipped without being decoded.
-Plain ``.warc`` files are skipped over by seeking; ``.warc.gz`` files are read through.
+In plain files that is a seek; in ``.gz`` files the bytes are unpacked and dropped.
 """
 
 from __future__ import annotations
@@ -35,12 +35,14 @@ def _one_line(c: Column) -> Column:
     return F.regexp_replace(c, r"[\x00-\x1F\x7F]", " ")
 
 
-def write_archive(pages: DataFrame, path: str, id_col: str, uri_col: str, text_col: str, smallest_shared: int = 100) -> None:
+def write_archive(pages: DataFrame, path: str, id_col: str, uri_col: str, text_col: str, smallest_shared: int = 100,
+                  compression: str = "gzip") -> None:
     """Write one record per row. Ids must be unique and are kept as ``urn:record:<id>``.
 
     Of the rows with equal payloads of at least ``smallest_shared`` bytes, the one with the
     smallest id is the ``response``; the others are ``revisit`` records that name it. A null
-    text is an empty payload; a null address becomes the record's own name.
+    text is an empty payload; a null address becomes the record's own name. ``compression``
+    is "gzip" or "none"; readers can seek past payloads only in archives without it.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(uri_col).alias("uri"), F.coalesce(text_col, F.lit("")).alias("body"))
     rows = rows.withColumns({"digest": F.sha2("body", 256), "n": F.octet_length("body")})
@@ -61,7 +63,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str, uri_col: str, text_c
         F.lit(f"{CRLF}WARC-Payload-Digest: sha256:"), F.col("digest"),
         F.lit(f"{CRLF}Content-Type: application/http;msgtype=response{CRLF}Content-Length: "), block_bytes, F.lit(CRLF * 2),
         http, F.when(again, "").otherwise(F.col("body")))
-    rows.select(record.alias("value")).write.option("lineSep", CRLF * 2).text(path)
+    rows.select(record.alias("value")).write.option("lineSep", CRLF * 2).option("compression", compression).text(path)
 
 
 class Files(InputPartition):

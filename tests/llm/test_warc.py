@@ -1,20 +1,24 @@
 import gzip
 import hashlib
 
+import pytest
+
 from tessera.llm.warc import read_archive, write_archive
 
 PAGES = [(0, "http://a/0", "x" * 100), (7, "http://a/7", "x" * 100), (3, None, "x" * 100), (4, "http://a/4\r\nWARC-Type: fake", None), (5, "u", ""),
          (6, "u", "short"), (8, "u", "short"), (9, "u", "é\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" + "ß" * 2_000_000)]
 
 
-def written(spark, tmp_path, rows=PAGES):
-    path = str(tmp_path / "archive")
-    write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), path, "page_id", "url", "html")
+def written(spark, tmp_path, rows=PAGES, compression="gzip"):
+    path = str(tmp_path / f"archive-{compression}")
+    write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), path, "page_id", "url", "html", compression=compression)
     return path
 
 
-def test_round_trip(spark, tmp_path):
-    rows = {int(r["record_id"].rsplit(":", 1)[1]): r for r in read_archive(spark, written(spark, tmp_path)).collect()}
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_round_trip(spark, tmp_path, compression):
+    path = written(spark, tmp_path, compression=compression)
+    rows = {int(r["record_id"].rsplit(":", 1)[1]): r for r in read_archive(spark, path).collect()}
     assert set(rows) == {p[0] for p in PAGES}
     for page, uri, html in PAGES:
         body, r = (html or "").encode(), rows[page]
@@ -30,7 +34,6 @@ def test_filters_reach_the_reader(spark, tmp_path):
     path = written(spark, tmp_path)
     revisits = read_archive(spark, path).where("record_type = 'revisit' and target_uri = 'http://a/7'")
     assert [r["record_id"] for r in revisits.collect()] == ["urn:record:7"]
-    assert "Filter" not in revisits._jdf.queryExecution().executedPlan().toString().replace("PushedFilters", "") or revisits.count() == 1
     assert all(r["payload"] is None and r["digest"] for r in read_archive(spark, path, payload=False).collect())
 
 
