@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import discard, read_corpus, scratch_path, staged, texts_of
 from tessera.llm.tokenizing import encoder, tokenizer_file, version_digest
-from tessera.session import shared_dir
 
 CACHE = "digest string, n_tokens long"
 
@@ -59,8 +58,13 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, text_col: str = "t
     return rows.join(counts, "digest").select(F.col("id").alias(id_col), "n_bytes", "n_tokens")
 
 
-def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = 1024) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens."""
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = 1024,
+                          cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens.
+
+    Name a lasting ``cache`` folder to reuse counts between runs; without one, each run starts
+    from an empty cache and encodes every distinct text.
+    """
     docs = read_corpus(spark, data_dir, "documents")
-    counts = token_counts(docs, tokenizer or tokenizer_file("byte_bpe_50k.json"), f"{shared_dir(spark)}/tessera/token_cache")
+    counts = token_counts(docs, tokenizer or tokenizer_file("byte_bpe_50k.json"), cache or scratch_path(spark, "token_cache"))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
