@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import in_bytes, read_corpus, staged, texts_of
+from tessera.llm.common import discard, in_bytes, read_corpus, staged, texts_of
 
 STRIDE = 32  # words; a passage is two strides long
 COMMON = 0.02  # words in a larger share of documents carry no weight,
@@ -35,9 +35,9 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().encode().translate(_SPACES).split()
 
 
-def common_words(item: list[bytes], text: list[bytes]) -> int:
-    """Length of the longest common subsequence, 1 bit per word of ``item``."""
-    places: dict[bytes, int] = {}
+def common_words(item: list[int], text: list[int]) -> int:
+    """Length of the longest common subsequence of word codes, 1 bit per word of ``item``."""
+    places: dict[int, int] = {}
     for i, w in enumerate(item):
         places[w] = places.get(w, 0) | 1 << i
     full = (1 << len(item)) - 1
@@ -49,10 +49,10 @@ def common_words(item: list[bytes], text: list[bytes]) -> int:
     return len(item) - row.bit_count()
 
 
-def _entries(lists: list[list[bytes]], vocabulary: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, place and term of each word of ``vocabulary`` in several texts."""
+def _entries(lists: list[np.ndarray], term_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, place and term of each word that has a term, in several texts of word codes."""
     sizes = np.array([len(x) for x in lists])
-    terms = np.fromiter(map(vocabulary.get, chain.from_iterable(lists), repeat(-1)), np.int32, int(sizes.sum()))
+    terms = term_of[np.concatenate(lists)]
     at = np.flatnonzero(terms >= 0)
     ends = np.cumsum(sizes)
     text = np.searchsorted(ends, at, "right")
@@ -90,40 +90,72 @@ def _sum(rows: DataFrame) -> np.ndarray:
     return np.sum(parts, 0) if parts else np.zeros(0, np.float32)
 
 
-def _per_task(docs: DataFrame, size: int, add: Callable[[list[list[bytes]], np.ndarray], None]) -> np.ndarray:
+def _coded(docs: DataFrame, codes: dict[bytes, int], dtype: np.dtype) -> DataFrame:
+    """Each text as the codes of its words, 0 for words that no item has.
+
+    Only this pass reads texts; all later ones take the codes, a fraction of their size.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coded = []
+            for text in texts_of(batch.column("text")):
+                words = words_of(text)
+                coded.append(np.fromiter(map(codes.get, words, repeat(0)), dtype, len(words)).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(coded, pa.binary())], ["row", "words"])
+
+    return staged(docs.mapInArrow(encode, "row long, words binary"), "item_words")
+
+
+def _parts(batch: pa.RecordBatch, dtype: np.dtype) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Rows and their word codes, in parts of bounded size."""
+    rows = zip(batch.column("row").to_pylist(), (np.frombuffer(x.as_buffer(), dtype) for x in batch.column("words")))
+    for part in in_bytes(rows, lambda x: len(x[1]), 1 << 18):
+        yield [row for row, _ in part], [words for _, words in part]
+
+
+def _per_task(coded: DataFrame, dtype: np.dtype, size: int, add: Callable[[list[np.ndarray], np.ndarray], None]) -> np.ndarray:
     """Let ``add`` gather figures of all texts into an array of ``size`` numbers."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.float32)
         for batch in batches:
-            for part in in_bytes(texts_of(batch.column("text")), len, 1 << 20):
-                add([words_of(t) for t in part], total)
+            for _, lists in _parts(batch, dtype):
+                add(lists, total)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
 
-    found = _sum(docs.select("text").mapInArrow(gather, "part binary"))
+    found = _sum(coded.mapInArrow(gather, "part binary"))
     return found if len(found) else np.zeros(size, np.float32)
 
 
 def find_items(docs: DataFrame, items: list[tuple[int, str]], n_docs: int, cosine: float, overlap: float, extra: int = 32) -> DataFrame:
     """Matches of a block of items in ``docs`` (row, text)."""
     spark = docs.sparkSession
-    words = [words_of(t) for _, t in items]
-    answers = [([words_of(s) for s in re.split(r"[.?!\n]+", t) if words_of(s)] or [[]])[-1] for _, t in items]
-    every = {w: i for i, w in enumerate(sorted({w for x in words for w in x}))}
+    texts = [words_of(t) for _, t in items]
+    last = [([words_of(s) for s in re.split(r"[.?!\n]+", t) if words_of(s)] or [[]])[-1] for _, t in items]
+    codes = {w: i for i, w in enumerate(sorted({w for x in texts for w in x}), 1)}
+    words, answers = ([[codes[w] for w in x] for x in lists] for lists in (texts, last))
+    dtype = np.min_scalar_type(len(codes))
+    coded = _coded(docs, codes, dtype)
+
+    every = np.arange(-1, len(codes))
 
-    def count(lists: list[list[bytes]], total: np.ndarray) -> None:
+    def count(lists: list[np.ndarray], total: np.ndarray) -> None:
         text, _, terms = _entries(lists, every)
         total += np.bincount(np.unique(text << 32 | terms) & 0xFFFFFFFF, minlength=len(total)).astype(np.float32)
 
-    seen = _per_task(docs, len(every), count)
-    rare = {w for w, i in every.items() if seen[i] <= COMMON * n_docs}
+    seen = np.append(np.float32(0), _per_task(coded, dtype, len(codes), count))
+    rare = set((np.flatnonzero(seen[1:] <= COMMON * n_docs) + 1).tolist())
     for x in words:
-        rare.update(sorted(set(x), key=lambda w: (seen[every[w]], w))[:RAREST])
-    vocabulary = {w: i for i, w in enumerate(sorted(rare))}
-    weight = np.log((n_docs + 1) / np.array([seen[every[w]] + 0.5 for w in sorted(rare)])).clip(0.1).astype(np.float32)
+        rare.update(sorted(set(x), key=lambda w: (seen[w], w))[:RAREST])
+    vocabulary = np.array(sorted(rare))
+    term_of = np.full(len(codes) + 1, -1)
+    term_of[vocabulary] = np.arange(len(vocabulary))
+    weight = np.log((n_docs + 1) / (seen[vocabulary] + 0.5)).clip(0.1).astype(np.float32)
     known = np.zeros((len(items), len(vocabulary)), np.float32)
     for i, x in enumerate(words):
-        np.add.at(known[i], [vocabulary[w] for w in x if w in vocabulary], 1)
+        terms = term_of[x]
+        np.add.at(known[i], terms[terms >= 0], 1)
     known *= weight
     known /= np.linalg.norm(known, axis=1, keepdims=True).clip(1e-9)
 
@@ -131,8 +163,8 @@ def find_items(docs: DataFrame, items: list[tuple[int, str]], n_docs: int, cosin
     rank = min(len(items) + extra, len(vocabulary))
     start = np.random.default_rng(0).normal(size=(len(vocabulary), rank)).astype(np.float32)
 
-    def sketch(lists: list[list[bytes]], total: np.ndarray) -> None:
-        first, terms, *_ = _passages(*_entries(lists, vocabulary))
+    def sketch(lists: list[np.ndarray], total: np.ndarray) -> None:
+        first, terms, *_ = _passages(*_entries(lists, term_of))
         if not len(first):
             return
         w = weight[terms]
@@ -143,21 +175,20 @@ def find_items(docs: DataFrame, items: list[tuple[int, str]], n_docs: int, cosin
         begin = np.flatnonzero(np.diff(terms[order], prepend=-1))
         total.reshape(len(vocabulary), rank)[terms[order][begin]] += np.add.reduceat(seen_from[order], begin)
 
-    corpus = _per_task(docs, start.size, sketch).reshape(start.shape)
+    corpus = _per_task(coded, dtype, start.size, sketch).reshape(start.shape)
     own = known.T @ (known @ start)
     heavier = 10 * np.linalg.norm(corpus) / max(np.linalg.norm(own), 1e-9) + 1
     basis = np.linalg.qr(corpus.astype(np.float64) + heavier * own)[0].astype(np.float32)
     latent = known @ basis
     latent /= np.linalg.norm(latent, axis=1, keepdims=True).clip(1e-9)
-    shared = spark.sparkContext.broadcast((vocabulary, basis * weight[:, None], latent))
+    shared = spark.sparkContext.broadcast((basis * weight[:, None], latent))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, project, latent = shared.value
+        project, latent = shared.value
         for batch in batches:
-            rows, found = batch.column("row").to_pylist(), []
-            for part in in_bytes(enumerate(texts_of(batch.column("text"))), lambda x: len(x[1]), 1 << 20):
-                lists = [words_of(t) for _, t in part]
-                first, terms, text, number = _passages(*_entries(lists, vocabulary))
+            found = []
+            for rows, lists in _parts(batch, dtype):
+                first, terms, text, number = _passages(*_entries(lists, term_of))
                 best: dict[tuple[int, int], tuple] = {}
                 for at in range(0, len(first), 20_000):
                     own, last = first[at:at + 20_000], first[at + 20_000] if at + 20_000 < len(first) else len(terms)
@@ -166,16 +197,18 @@ def find_items(docs: DataFrame, items: list[tuple[int, str]], n_docs: int, cosin
                     for p, i in np.argwhere(near >= cosine):
                         t, n = int(text[at + p]), int(number[at + p])
                         item, answer = words[i], answers[i]
-                        region = lists[t][max(0, n * STRIDE - len(item)):(n + 2) * STRIDE + len(item)]
+                        region = lists[t][max(0, n * STRIDE - len(item)):(n + 2) * STRIDE + len(item)].tolist()
                         if (got := common_words(item, region) / len(item)) >= overlap and (
                                 last_got := common_words(answer, region) / len(answer)) >= overlap:
                             best[t, i] = max(best.get((t, i), ()), (got, last_got, float(near[p, i])))
-                found += [(rows[part[0][0] + t], items[i][0], c, a, b) for (t, i), (a, b, c) in best.items()]
+                found += [(rows[t], items[i][0], c, a, b) for (t, i), (a, b, c) in best.items()]
             kinds = [pa.int64()] * 2 + [pa.float64()] * 3
             columns = list(zip(*found)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["row", "item_id", "cosine", "overlap", "answer_overlap"])
 
-    return docs.mapInArrow(search, MATCHES)
+    matches = staged(coded.mapInArrow(search, MATCHES), "matches")
+    discard(coded)
+    return matches
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, overlap: float = 0.8, block: int = 256,
@@ -186,7 +219,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, ove
     items = ((r["item_id"], r["text"]) for r in benchmark.toLocalIterator() if r["text"] and words_of(r["text"]))
     found = rows.sparkSession.createDataFrame([], MATCHES)
     while part := list(islice(items, block)):
-        found = found.unionByName(staged(find_items(rows, part, n_docs, cosine, overlap), "matches"))
+        found = found.unionByName(find_items(rows, part, n_docs, cosine, overlap))
     return found.withColumnRenamed("row", id_col)
 
 
