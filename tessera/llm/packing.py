@@ -27,6 +27,7 @@ from tessera.llm.common import read_corpus, running_total, staged, texts_of
 from tessera.llm.tokenizing import encoder, tokenizer_file
 
 ENCODED = "row long, id long, source string, doc_tokens long, ids binary"
+SALTS = 64
 PIECES = "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string, tokens array<int>"
 
 
@@ -69,7 +70,9 @@ def place_pieces(sizes: DataFrame, length: int, weights: dict[str, float] | None
     else:
         every = totals.agg(F.sum("all_tokens").alias("every"))
         shares = shares.join(F.broadcast(every)).withColumn("credit", F.col("all_tokens") * F.lit(float(length)) / F.col("every"))
-    served = queued.join(shares.select("source", "head", "credit"), "source").withColumn(
+    # a source can hold most pieces, so each is met by several copies of its share
+    shares = shares.select("source", "head", "credit", F.explode(F.expr(f"sequence(0L, {SALTS - 1}L)")).alias("salt"))
+    served = queued.withColumn("salt", F.col("row") % SALTS).join(shares, ["source", "salt"]).withColumn(
         "round", F.ceil((F.col("before") - F.col("head") + F.col("size")) / F.col("credit")).cast("long"))
     stream = running_total(served.select("round", "source", "row", "start", "size"), ["round", "source", "row", "start"], "size", "at")
     last = F.floor((F.col("at") + F.col("size") - 1) / length)
