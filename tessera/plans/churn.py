@@ -13,7 +13,7 @@ import math
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,7 @@ SERVICES = ["online_security", "online_backup", "device_protection", "tech_suppo
             "streaming_movies"]
 TERMS = ["contract_one_year", "contract_two_year", "internet_fiber_optic", "monthly_charges", "service_count"]
 MODELS = {"with_charge": TERMS, "without_charge": [t for t in TERMS if t != "monthly_charges"]}
+NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"  # excludes NaN, Infinity and type suffixes
 Z_975 = 1.959964  # two-sided 95% normal quantile used for the Wald intervals
 
 
@@ -156,6 +157,29 @@ def _with_charge_attributions(cust: DataFrame) -> DataFrame:
     return attributions(rows, fit["coefficients"], MODELS["with_charge"])
 
 
+def intervention_targets(cust: DataFrame) -> DataFrame:
+    """Churn probability of each current subscriber, as is and after one change.
+
+    The change is a one-year or two-year contract for month-to-month customers, or one more
+    add-on service for those who lack one. Monthly charge is left out of the model, since it
+    would move with either change.
+    """
+    terms = MODELS["without_charge"]
+    rows = model_rows(cust)
+    coef = fit_logit(rows, terms)["coefficients"]
+    log_odds = sum((F.lit(coef[t]) * F.col(t) for t in terms), F.lit(coef["intercept"]))
+
+    def probability(change: float = 0.0) -> Column:
+        return 1 / (1 + F.exp(-(log_odds + F.lit(change))))
+
+    monthly = F.col("contract") == "Month-to-month"
+    return rows.where("label = 0").select(
+        "customer_id", probability().alias("churn_probability"),
+        F.when(monthly, probability(coef["contract_one_year"])).alias("one_year_probability"),
+        F.when(monthly, probability(coef["contract_two_year"])).alias("two_year_probability"),
+        F.when(F.col("service_count") < len(SERVICES), probability(coef["service_count"])).alias("added_service_probability"))
+
+
 # ----------------------------------------------------------------------------- descriptive
 
 
@@ -163,7 +187,7 @@ def snapshot_clean(cust: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows) of the customer snapshot."""
     clean = cust.where(F.col("label").isNotNull()).select(
         "customer_id", "tenure", "contract", "internet_service", "monthly_charges",
-        F.expr("try_cast(total_charges AS DOUBLE)").alias("total_charges"),
+        F.when(F.col("total_charges").rlike(NUMBER), F.col("total_charges").try_cast("double")).alias("total_charges"),
         F.col("service_count").cast("int").alias("service_count"),
         F.col("label").cast("int").alias("churn_flag"))
     quarantined = cust.where(F.col("label").isNull()).select("customer_id", "churn")
@@ -191,6 +215,19 @@ def tenure_rows(cust: DataFrame) -> DataFrame:
             .select(F.col("label").cast("int").alias("churn_flag"), "tenure"))
 
 
+def retention_curve(cust: DataFrame) -> DataFrame:
+    """Kaplan-Meier share of customers who stay past each month of tenure, per contract.
+
+    Customers are first counted per contract and month, so the windows run over months.
+    """
+    months = (cust.where(F.col("label").isNotNull() & F.col("tenure").isNotNull() & F.col("contract").isNotNull())
+              .groupBy("contract", "tenure").agg(F.count(F.lit(1)).alias("customers"), F.sum("label").cast("long").alias("churned")))
+    order = Window.partitionBy("contract").orderBy("tenure")
+    at_risk = months.withColumn("at_risk", F.sum("customers").over(order.rowsBetween(0, Window.unboundedFollowing)))
+    stayed = F.product(1 - F.col("churned") / F.col("at_risk")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return at_risk.select("contract", "tenure", "at_risk", "churned", stayed.alias("retention"))
+
+
 def tenure_histogram(cust: DataFrame, width: int = 6, last_band: int = 66) -> DataFrame:
     band = F.least(F.lit(width) * F.floor(F.col("tenure") / width), F.lit(last_band)).cast("int")
     counts = tenure_rows(cust).groupBy("churn_flag", band.alias("band_start")).agg(
@@ -327,3 +364,13 @@ def churn_top_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_global_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return global_importance(_with_charge_attributions(load_customers(spark, data_dir)))
+
+
+def contract_retention_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers expected to stay past each month of tenure, per contract type."""
+    return retention_curve(load_customers(spark, data_dir))
+
+
+def churn_intervention_targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current subscribers with their churn probability now and under each retention offer."""
+    return write_table(intervention_targets(load_customers(spark, data_dir)), "churn_intervention_targets")

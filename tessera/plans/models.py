@@ -23,13 +23,14 @@ import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import attributions, metrics
+from tessera.operators.quantiles import exact_percentiles
 from tessera.plans import evaluation, funnel, prep, tiers
 from tessera.sources.tables import latest_path, record_model, register_model_path, write_table
 
@@ -60,8 +61,23 @@ TRIAL_SCHEMA = T.StructType([
 # ----------------------------------------------------------------------------- preprocessing
 
 
-def feature_pipeline(scaled: Sequence[str], categorical: Sequence[str], passthrough: Sequence[str],
-                     impute: bool = True) -> list:
+def median_fill(train: DataFrame, columns: Sequence[str]) -> SQLTransformer:
+    """A stage that adds ``_f_<column>``: the column with its exact ``train`` median for nulls.
+
+    A column without any value in ``train`` takes 0. The medians are saved with the stage.
+    """
+    rows = train.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            medians = list(pool.map(lambda c: exact_percentiles(rows, c, [0.5])[0] or 0.0, columns))
+    finally:
+        rows.unpersist()
+    filled = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), {m!r}D) AS `_f_{c}`" for c, m in zip(columns, medians))
+    return SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__")
+
+
+def feature_pipeline(train: DataFrame, scaled: Sequence[str], categorical: Sequence[str],
+                     passthrough: Sequence[str]) -> list:
     """Stages that turn the named input columns into one ``features`` vector.
 
     Numbers get a TRAIN median for nulls and TRAIN mean/deviation scaling;
@@ -71,10 +87,7 @@ def feature_pipeline(scaled: Sequence[str], categorical: Sequence[str], passthro
     stages = []
     numeric = list(scaled) + list(passthrough)
     filled = [f"_f_{c}" for c in numeric]
-    if impute:
-        stages.append(Imputer(inputCols=numeric, outputCols=filled, strategy="median"))
-    else:
-        filled = numeric
+    stages.append(median_fill(train, numeric))
     stages.append(VectorAssembler(inputCols=filled[:len(scaled)], outputCol="_num_raw", handleInvalid="keep"))
     stages.append(StandardScaler(inputCol="_num_raw", outputCol="_num", withMean=True, withStd=True))
     indexed = [f"_i_{c}" for c in categorical]
@@ -92,10 +105,11 @@ def slot_names(prepared_model: PipelineModel, scaled: Sequence[str], categorical
                passthrough: Sequence[str]) -> list[str]:
     """The source column of every slot of the ``features`` vector."""
     names = list(scaled) + list(passthrough)
-    indexers = [s for s in prepared_model.stages if s.__class__.__name__ == "StringIndexerModel"]
-    if indexers:
-        for col, labels in zip(categorical, indexers[0].labelsArray):
-            names += [col] * (len(labels) + 1)
+    for encoder in prepared_model.stages:
+        if isinstance(encoder, OneHotEncoderModel):
+            # the encoder keeps one slot beyond the indexer's levels for invalid values
+            for col, levels in zip(categorical, encoder.categorySizes):
+                names += [col] * (levels + 1)
     return names
 
 
@@ -175,7 +189,7 @@ def train_cart_model(spark: SparkSession, cart_table: DataFrame, name: str, tria
     """Tune, fit and register the boosted cart model; returns (path, trial table)."""
     rows = cart_rows(cart_table)
     train = rows.where(F.col("hpo_split_col") == "TRAIN")
-    prep_model = Pipeline(stages=feature_pipeline(SCALED, CATEGORIES, FLAGS)).fit(train)
+    prep_model = Pipeline(stages=feature_pipeline(train, SCALED, CATEGORIES, FLAGS)).fit(train)
     prepared_train = prep_model.transform(train).select("features", "cart_label", "weight").persist(
         StorageLevel.MEMORY_AND_DISK)
     prepared_eval = prep_model.transform(rows.where(F.col("hpo_split_col") == "EVAL")).select(
@@ -231,7 +245,7 @@ def train_logistic_cart_job(spark: SparkSession, data_dir: str,
     table = funnel.cart_feature_table_job(spark, data_dir)
     rows = cart_rows(table)
     train = rows.where(F.col("hpo_split_col") == "TRAIN")
-    prep_model = Pipeline(stages=feature_pipeline(SCALED, CATEGORIES, FLAGS)).fit(train)
+    prep_model = Pipeline(stages=feature_pipeline(train, SCALED, CATEGORIES, FLAGS)).fit(train)
     prepared_train = prep_model.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
     evalset = prep_model.transform(rows.where(F.col("hpo_split_col") == "EVAL"))
     best = None
@@ -256,7 +270,7 @@ def train_forest_cart_job(spark: SparkSession, data_dir: str, trees: int = 100)
     train = prep.oversample_minority(funnel.training_set(table)).where(F.col("hpo_split_col") == "TRAIN")
     forest = RandomForestClassifier(featuresCol="features", labelCol="cart_label", numTrees=trees, maxDepth=8,
                                     seed=SEED)
-    model = Pipeline(stages=[*feature_pipeline(SCALED, CATEGORIES, FLAGS), forest]).fit(train)
+    model = Pipeline(stages=[*feature_pipeline(train, SCALED, CATEGORIES, FLAGS), forest]).fit(train)
     return score(model, holdout_rows(table), [USER, "cart_label"]).select(USER, "score", "cart_label")
 
 
@@ -279,7 +293,7 @@ def train_purchase_model(spark: SparkSession, table: DataFrame, name: str, trees
     train = prep.oversample_minority(rows, label="purchase_label").where(F.col("hpo_split_col") == "TRAIN")
     forest = RandomForestClassifier(featuresCol="features", labelCol="purchase_label", numTrees=trees, maxDepth=8,
                                     seed=SEED)
-    model = Pipeline(stages=[*feature_pipeline(PURCHASE_SCALED, CATEGORIES, FLAGS), forest]).fit(train)
+    model = Pipeline(stages=[*feature_pipeline(train, PURCHASE_SCALED, CATEGORIES, FLAGS), forest]).fit(train)
     path = save_registered(spark, model, name, ALIAS)
     reloaded = PipelineModel.load(path)
     scored = score(reloaded, purchase_inputs(table).where(F.col("data_split_label") != "TRAIN"),
@@ -338,6 +352,12 @@ def funnel_tier_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(report, "funnel_tier_reports")
 
 
+def purchase_breakeven_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What purchase-stage incentives cost, and the uplift at which they pay, per gross margin."""
+    report = funnel_tier_reports_job(spark, data_dir).where("stage = 'purchase'")
+    return write_table(tiers.purchase_breakeven(report), "purchase_breakeven")
+
+
 # ----------------------------------------------------------------------------- attributions
 
 

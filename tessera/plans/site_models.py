@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +26,7 @@ from tessera.functions.columns import log1p0
 from tessera.operators import attributions, metrics
 from tessera.operators.backfill import backfill
 from tessera.plans import sites
-from tessera.plans.models import ALIAS, SEED, load_registered, model_name, positive_probability, save_registered
+from tessera.plans.models import ALIAS, SEED, load_registered, median_fill, model_name, positive_probability, save_registered
 from tessera.sources.tables import write_table
 
 SITE_MODEL = "site_survival"
@@ -42,9 +42,9 @@ def is_held_out(store_id: F.Column, folds: int = 5) -> F.Column:
     return F.pmod(F.xxhash64(store_id.cast("long")), F.lit(folds)) == 0
 
 
-def site_stages(scale: bool) -> list:
+def site_stages(train: DataFrame, scale: bool) -> list:
     filled = [f"_f_{c}" for c in FEATURES]
-    stages = [Imputer(inputCols=FEATURES, outputCols=filled, strategy="median"),
+    stages = [median_fill(train, FEATURES),
               VectorAssembler(inputCols=filled, outputCol="_raw" if scale else "features", handleInvalid="keep")]
     if scale:
         stages.append(StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True))
@@ -63,7 +63,7 @@ def train_site_model(spark: SparkSession, frame: DataFrame, name: str) -> str:
     gbt = GBTClassifier(featuresCol="features", labelCol="is_operating", maxDepth=4, maxIter=60, stepSize=0.1,
                         subsamplingRate=0.8, featureSubsetStrategy="0.8", minInstancesPerNode=2,
                         minInfoGain=0.0, seed=SEED)
-    model = Pipeline(stages=[*site_stages(scale=False), gbt]).fit(train)
+    model = Pipeline(stages=[*site_stages(train, scale=False), gbt]).fit(train)
     path = save_registered(spark, model, name, ALIAS)
     scored = PipelineModel.load(path).transform(rows.where(is_held_out(F.col("store_id")))).select(
         positive_probability().alias("score"), F.col("is_operating").alias("label"), F.lit("held_out").alias("split"))
@@ -113,7 +113,7 @@ def train_svm_site_job(spark: SparkSession, data_dir: str,
     rows = typed_frame(sites.site_model_frame_job(spark, data_dir))
     train = rows.where(~is_held_out(F.col("store_id")))
     svm = LinearSVC(featuresCol="features", labelCol="is_operating", maxIter=200)
-    pipeline = Pipeline(stages=[*site_stages(scale=True), svm])
+    pipeline = Pipeline(stages=[*site_stages(train, scale=True), svm])
     grid = ParamGridBuilder().addGrid(svm.regParam, list(strengths)).build()
     search = CrossValidator(estimator=pipeline, estimatorParamMaps=grid,
                             evaluator=BinaryClassificationEvaluator(labelCol="is_operating",

@@ -7,5 +7,6 @@ WITH cust AS (
   FROM (SELECT DISTINCT * FROM subscribers)
 )
 SELECT customer_id, tenure, contract, internet_service, monthly_charges,
-       TRY_CAST(total_charges AS DOUBLE) AS total_charges, service_count, label AS churn_flag
+       CASE WHEN regexp_matches(total_charges, '^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$')
+            THEN TRY_CAST(total_charges AS DOUBLE) END AS total_charges, service_count, label AS churn_flag
 FROM cust WHERE label IS NOT NULL

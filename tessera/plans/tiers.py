@@ -80,6 +80,24 @@ def incentive_breakeven(report: DataFrame, margins: Sequence[float] = MARGINS, d
                     (p + uplift).alias("target_rate")))
 
 
+def purchase_breakeven(report: DataFrame, margins: Sequence[float] = MARGINS, shipping: float = SHIPPING) -> DataFrame:
+    """Cost and break-even uplift of a free reminder (high tier) and free shipping (medium tier).
+
+    ``report``: tier, natural_rate and aov of the purchase stage. Both tiers appear at every
+    margin, with null rates if the report lacks them.
+    """
+    offers = [(tier, float(m), action, cost) for tier, action, cost in (("high", "reminder", 0.0), ("medium", "free_shipping", shipping))
+              for m in margins]
+    grid = report.sparkSession.createDataFrame(offers, "tier string, margin double, action string, incentive_cost double")
+    free, cost, p = F.col("incentive_cost") == 0, F.col("incentive_cost"), F.col("natural_rate")
+    gain = F.col("margin") * F.col("aov") - cost
+    uplift = F.when(free, 0.0).when(gain > 0, F.try_divide(p * cost, gain))
+    return grid.join(report.select("tier", "natural_rate", "aov"), "tier", "left").select(
+        "tier", "margin", "action", "natural_rate", "aov", "incentive_cost",
+        F.when(free, 0.0).otherwise(p * cost).alias("expected_subsidy"), uplift.alias("required_uplift"),
+        (p + uplift).alias("target_rate"))
+
+
 def assign_actions(scored: DataFrame, cut: float = 0.35, low: float = 0.21,
                    policy: dict[str, str] | None = None) -> DataFrame:
     """The tier's retention action for every lost (label 0) tiered visitor."""

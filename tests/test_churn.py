@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators.stats import chi2_upper_p, student_t_two_sided_p
 from tessera.plans import churn, load_sql
@@ -12,6 +13,7 @@ CASES = [
     ("churn_rate_by_group", churn.churn_rate_by_group_job, ["dimension", "level"]),
     ("tenure_histogram", churn.tenure_histogram_job, ["churn_flag", "band_start"]),
     ("tenure_density", churn.tenure_density_job, ["churn_flag", "grid"]),
+    ("contract_retention_curve", churn.contract_retention_curve_job, ["contract", "tenure"]),
     ("churn_service_trend", churn.churn_service_trend_job, ["groups"]),
     ("churn_stratified_trend", churn.churn_stratified_trend_job, ["stratum"]),
     ("retention_audiences", churn.retention_audiences_job, ["customer_id", "audience"]),
@@ -147,3 +149,36 @@ def test_top_drivers_and_importance(spark, sf001):
     assert (pivot[1].abs() >= pivot[2].abs() - 1e-12).all()
     imp = spark_pandas(churn.churn_global_importance_job(spark, sf001)).sort_values("rank")
     assert list(imp["term"]) and imp["mean_abs_attribution"].is_monotonic_decreasing
+
+
+def test_total_charges_takes_only_decimal_numbers(spark):
+    texts = {"12.5": 12.5, " 7 ": 7.0, ".5": 0.5, "-1e2": -100.0, " ": None, "": None, "12d": None, "3f": None, "NaN": None,
+             "Infinity": None, "1,000": None, None: None}
+    rows = [(i, t) for i, t in enumerate(texts)]
+    flags = [F.lit("No").alias(c) for c in churn.SERVICES]
+    raw = spark.createDataFrame(rows, "customer_id long, total_charges string").select(
+        "*", *flags, F.lit("Yes").alias("churn"), F.lit(1).alias("tenure"), F.lit("x").alias("contract"),
+        F.lit("DSL").alias("internet_service"), F.lit(1.0).alias("monthly_charges"))
+    clean, _ = churn.snapshot_clean(churn.customers(raw))
+    assert {rows[r["customer_id"]][1]: r["total_charges"] for r in clean.collect()} == texts
+
+
+def test_intervention_targets_follow_the_newton_fit(spark, sf001):
+    terms = churn.MODELS["without_charge"]
+    x, y = _model_matrix(sf001, terms)
+    beta, _, _ = _newton(x, y)
+    got = spark_pandas(churn.churn_intervention_targets_job(spark, sf001))
+    assert len(got) == (y == 0).sum() and got["customer_id"].is_unique
+
+    def sorted_probabilities(rows):
+        return np.sort(1 / (1 + np.exp(-rows @ beta)))
+
+    stay = x[y == 0]
+    one, two, services = (terms.index(t) for t in ("contract_one_year", "contract_two_year", "service_count"))
+    with_service = stay[stay[:, services] < 6] + np.eye(x.shape[1])[services]
+    for column, rows in (("churn_probability", stay), ("added_service_probability", with_service)):
+        np.testing.assert_allclose(np.sort(got[column].dropna().to_numpy(float)), sorted_probabilities(rows), rtol=1e-6)
+    logit = lambda c: np.log(got[c].astype(float) / (1 - got[c].astype(float)))
+    for column, term in (("one_year_probability", one), ("two_year_probability", two)):
+        change = (logit(column) - logit("churn_probability")).dropna()
+        assert len(change) and np.allclose(change, beta[term], atol=1e-6)
