@@ -207,7 +207,7 @@ def train_cart_model(spark: SparkSession, cart_table: DataFrame, name: str, tria
     return path, trial_table
 
 
-def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str | F.Column]) -> DataFrame:
     """``keep`` columns plus ``score`` = positive-class probability, one row per input row."""
     return model.transform(rows).select(*keep, positive_probability().alias("score"))
 
@@ -239,39 +239,52 @@ def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(scored, f"{name}_scores")
 
 
-def train_logistic_cart_job(spark: SparkSession, data_dir: str,
-                            strengths: Sequence[float] = (0.0001, 0.001, 0.01, 0.1, 1.0)) -> DataFrame:
-    """Class-weighted ridge logistic regression; ridge strength chosen by EVAL AUC."""
-    table = funnel.cart_feature_table_job(spark, data_dir)
-    rows = cart_rows(table)
-    train = rows.where(F.col("hpo_split_col") == "TRAIN")
-    prep_model = Pipeline(stages=feature_pipeline(train, SCALED, CATEGORIES, FLAGS)).fit(train)
+def fit_ridge(train: DataFrame, evalset: DataFrame, scaled: Sequence[str], label: str, weight: str | None = None,
+              strengths: Sequence[float] = (0.0001, 0.001, 0.01, 0.1, 1.0)) -> PipelineModel:
+    """Ridge logistic regression with its preprocessing; the strength with the best AUC on ``evalset``."""
+    prep_model = Pipeline(stages=feature_pipeline(train, scaled, CATEGORIES, FLAGS)).fit(train)
     prepared_train = prep_model.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
-    evalset = prep_model.transform(rows.where(F.col("hpo_split_col") == "EVAL"))
+    prepared_eval = prep_model.transform(evalset)
     best = None
     try:
         for reg in strengths:
-            lr = LogisticRegression(featuresCol="features", labelCol="cart_label", weightCol="weight",
-                                    regParam=reg, elasticNetParam=0.0, maxIter=100)
-            fitted = lr.fit(prepared_train)
-            auc = auc_of(fitted.transform(evalset).select(positive_probability().alias("score"),
-                                                           F.col("cart_label").alias("label")))
+            lr = LogisticRegression(featuresCol="features", labelCol=label, regParam=reg, elasticNetParam=0.0,
+                                    maxIter=100)
+            fitted = (lr.setWeightCol(weight) if weight else lr).fit(prepared_train)
+            auc = auc_of(fitted.transform(prepared_eval).select(positive_probability().alias("score"),
+                                                                F.col(label).alias("label")))
             if best is None or (auc or -1.0) > best[0]:
                 best = (auc or -1.0, fitted)
     finally:
         prepared_train.unpersist()
-    model = PipelineModel(stages=[*prep_model.stages, best[1]])
-    return score(model, holdout_rows(table), [USER, "cart_label"]).select(USER, "score", "cart_label")
+    return PipelineModel(stages=[*prep_model.stages, best[1]])
+
+
+def fit_logistic_cart(table: DataFrame) -> PipelineModel:
+    """Class-weighted ridge regression on the cart table's training rows."""
+    rows = cart_rows(table)
+    return fit_ridge(rows.where(F.col("hpo_split_col") == "TRAIN"), rows.where(F.col("hpo_split_col") == "EVAL"),
+                     SCALED, "cart_label", "weight")
 
 
-def train_forest_cart_job(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
+def fit_forest_cart(table: DataFrame, trees: int = 100) -> PipelineModel:
     """Random forest on TRAIN rows with the minority class repeated three times."""
-    table = funnel.cart_feature_table_job(spark, data_dir)
     train = prep.oversample_minority(funnel.training_set(table)).where(F.col("hpo_split_col") == "TRAIN")
     forest = RandomForestClassifier(featuresCol="features", labelCol="cart_label", numTrees=trees, maxDepth=8,
                                     seed=SEED)
-    model = Pipeline(stages=[*feature_pipeline(train, SCALED, CATEGORIES, FLAGS), forest]).fit(train)
-    return score(model, holdout_rows(table), [USER, "cart_label"]).select(USER, "score", "cart_label")
+    return Pipeline(stages=[*feature_pipeline(train, SCALED, CATEGORIES, FLAGS), forest]).fit(train)
+
+
+def train_logistic_cart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-weighted ridge logistic regression; ridge strength chosen by EVAL AUC."""
+    table = funnel.cart_feature_table_job(spark, data_dir)
+    return score(fit_logistic_cart(table), holdout_rows(table), [USER, "cart_label"]).select(USER, "score", "cart_label")
+
+
+def train_forest_cart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout scores of the cart-stage random forest."""
+    table = funnel.cart_feature_table_job(spark, data_dir)
+    return score(fit_forest_cart(table), holdout_rows(table), [USER, "cart_label"]).select(USER, "score", "cart_label")
 
 
 # ----------------------------------------------------------------------------- purchase stage
@@ -327,29 +340,43 @@ def stage_report(scored: DataFrame, stage: str, mid: float = 0.6) -> DataFrame:
                          "lost_share", "natural_rate", "aov", "ceiling", "ceiling_share")
 
 
-def funnel_tier_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tier tables of the cart and purchase stages from their registered models."""
+def scored_split_rows(model: PipelineModel, rows: DataFrame, label: str) -> DataFrame:
+    """(visitor, score, label, split, revenue) of the VALIDATION and TEST_HOLDOUT rows."""
+    judged = rows.where(F.col("data_split_label").isin("VALIDATION", "TEST_HOLDOUT"))
+    return score(model, judged, [USER, F.col(label).alias("label"), F.col("data_split_label").alias(evaluation.SPLIT),
+                                 "purchase_revenue"])
+
+
+def stage_models(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFrame, str, PipelineModel]]:
+    """Per funnel stage: the rows its model judges, their label and the registered model."""
     cart_table = funnel.cart_feature_table_job(spark, data_dir)
     cart_name = model_name(CART_MODEL, data_dir)
     cart_model, _ = ensure_model(spark, cart_name, ALIAS, lambda: train_cart_model(spark, cart_table, cart_name))
-    cart_rows_ = cart_table.where((F.col("view_item_count") > 0)
-                                  & F.col("data_split_label").isin("VALIDATION", "TEST_HOLDOUT"))
-    cart_scored = score(cart_model, cart_rows_, [USER, "cart_label", "data_split_label", "purchase_revenue"]).select(
-        USER, "score", F.col("cart_label").alias("label"), F.col("data_split_label").alias(evaluation.SPLIT),
-        "purchase_revenue")
-
     purchase_table = funnel.purchase_feature_table_job(spark, data_dir)
     purchase_name = model_name(PURCHASE_MODEL, data_dir)
     purchase_model, _ = ensure_model(spark, purchase_name, ALIAS,
                                      lambda: train_purchase_model(spark, purchase_table, purchase_name))
-    purchase_rows = purchase_inputs(purchase_table).where(
-        F.col("data_split_label").isin("VALIDATION", "TEST_HOLDOUT"))
-    purchase_scored = score(purchase_model, purchase_rows,
-                            [USER, "purchase_label", "data_split_label", "purchase_revenue"]).select(
-        USER, "score", F.col("purchase_label").alias("label"), F.col("data_split_label").alias(evaluation.SPLIT),
-        "purchase_revenue")
-    report = stage_report(cart_scored, "cart").unionByName(stage_report(purchase_scored, "purchase"))
-    return write_table(report, "funnel_tier_reports")
+    return {"cart": (cart_table.where(F.col("view_item_count") > 0), "cart_label", cart_model),
+            "purchase": (purchase_inputs(purchase_table), "purchase_label", purchase_model)}
+
+
+def funnel_tier_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tier tables of the cart and purchase stages from their registered models."""
+    reports = [stage_report(scored_split_rows(model, rows, label), stage)
+               for stage, (rows, label, model) in stage_models(spark, data_dir).items()]
+    return write_table(reports[0].unionByName(reports[1]), "funnel_tier_reports")
+
+
+def recovery_campaign_job(spark: SparkSession, data_dir: str, mid: float = 0.6) -> DataFrame:
+    """Every lost holdout visitor of both stages with score, tier, action and test arm; written as a table."""
+    lists = []
+    for stage, (rows, label, model) in stage_models(spark, data_dir).items():
+        scored = scored_split_rows(model, rows, label)
+        cut = evaluation.best_cut_value(scored)
+        if cut is None:
+            raise ValueError(f"no validation scores for stage {stage}")
+        lists.append(tiers.campaign(scored.where(F.col(evaluation.SPLIT) == "TEST_HOLDOUT"), stage, cut, mid * cut))
+    return write_table(lists[0].unionByName(lists[1]), "recovery_campaign")
 
 
 def purchase_breakeven_job(spark: SparkSession, data_dir: str) -> DataFrame:

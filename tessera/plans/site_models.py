@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LinearSVC
+from pyspark.ml.classification import GBTClassifier, LinearSVC, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import log1p0
 from tessera.operators import attributions, metrics
 from tessera.operators.backfill import backfill
+from tessera.operators.spatial import nearest
 from tessera.plans import sites
 from tessera.plans.models import ALIAS, SEED, load_registered, median_fill, model_name, positive_probability, save_registered
-from tessera.sources.tables import write_table
+from tessera.sources.tables import read_table, write_table
 
 SITE_MODEL = "site_survival"
 FEATURES = sites.MODEL_FEATURES
@@ -74,11 +75,12 @@ def train_site_model(spark: SparkSession, frame: DataFrame, name: str) -> str:
     return path
 
 
-def site_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
+def site_model(spark: SparkSession, data_dir: str, frame: DataFrame | None = None) -> tuple[PipelineModel, str]:
+    """The registered survival model, trained first (on ``frame``, if given) when there is none yet."""
     name = model_name(SITE_MODEL, data_dir)
     found = load_registered(spark, name, ALIAS)
     if found is None:
-        train_site_model(spark, sites.site_model_frame_job(spark, data_dir), name)
+        train_site_model(spark, sites.site_model_frame_job(spark, data_dir) if frame is None else frame, name)
         found = load_registered(spark, name, ALIAS)
     return found
 
@@ -103,14 +105,13 @@ def one_standard_error_choice(strengths: Sequence[float], means: Sequence[float]
     return max(s for s, m in zip(strengths, means) if m >= floor)
 
 
-def train_svm_site_job(spark: SparkSession, data_dir: str,
-                       strengths: Sequence[float] = (0.001, 0.01, 0.1, 1.0, 10.0), folds: int = 5) -> DataFrame:
-    """Linear SVM comparison: signed margin and predicted class of each held-out store.
+def svm_margins(frame: DataFrame, strengths: Sequence[float] = (0.001, 0.01, 0.1, 1.0, 10.0), folds: int = 5) -> DataFrame:
+    """Signed margin and predicted class of each held-out store from a linear SVM.
 
     The regularisation strength is chosen by cross-validated AUC on the training
     stores only (one-standard-error rule); held-out stores never influence it.
     """
-    rows = typed_frame(sites.site_model_frame_job(spark, data_dir))
+    rows = typed_frame(frame)
     train = rows.where(~is_held_out(F.col("store_id")))
     svm = LinearSVC(featuresCol="features", labelCol="is_operating", maxIter=200)
     pipeline = Pipeline(stages=[*site_stages(train, scale=True), svm])
@@ -127,6 +128,19 @@ def train_svm_site_job(spark: SparkSession, data_dir: str,
         (margin > 0).cast("int").alias("predicted"), "is_operating")
 
 
+def train_svm_site_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear SVM comparison on the stores held out from every survival model."""
+    return svm_margins(sites.site_model_frame_job(spark, data_dir))
+
+
+def fit_site_forest(frame: DataFrame, trees: int = 200) -> PipelineModel:
+    """Random forest on the training stores, with its median fill."""
+    train = typed_frame(frame).where(~is_held_out(F.col("store_id")))
+    forest = RandomForestClassifier(featuresCol="features", labelCol="is_operating", numTrees=trees, maxDepth=8,
+                                    minInstancesPerNode=5, seed=SEED)
+    return Pipeline(stages=[*site_stages(train, scale=False), forest]).fit(train)
+
+
 # ----------------------------------------------------------------------------- candidate sites
 
 
@@ -145,27 +159,32 @@ def enrich_candidates(candidates: DataFrame, lookups: dict[str, DataFrame]) -> D
     return out
 
 
-def candidate_features(candidates: DataFrame) -> DataFrame:
-    """Model inputs of enriched candidate rows. The nearest-hotspot distance of a
-    village office is not measured; it and any input a village lacks are filled
-    with the training medians saved in the model."""
+def nearest_hotspot_of(points: DataFrame, hotspots: DataFrame) -> DataFrame:
+    """(lat, lon, nearest_hotspot_m) of every distinct point."""
+    distinct = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        F.struct("lat", "lon").alias("point"), "lat", "lon").distinct()
+    right = hotspots.select(F.col("lat").alias("r_lat"), F.col("lon").alias("r_lon"), "hotspot_id")
+    return nearest(distinct, right, "point", ["hotspot_id"]).select(
+        "point.lat", "point.lon", F.col("distance_m").alias("nearest_hotspot_m"))
+
+
+def candidate_features(candidates: DataFrame, villages: DataFrame, hotspots: DataFrame) -> DataFrame:
+    """The survival model's inputs of enriched candidate rows, measured at the village office.
+
+    What the tables do not give stays null, but for the two logs, which take null as 0.
+    """
+    village = ["county", "town", "village"]
+    offices = villages.select(*village, F.col("office_lat").alias("lat"), F.col("office_lon").alias("lon"))
+    measured = offices.join(nearest_hotspot_of(offices, hotspots), ["lat", "lon"]).select(*village, "nearest_hotspot_m")
     own, rival = F.col("own_stores"), F.col("rival_stores")
-    derived = {
-        "is_convenience": (F.col("format") == "convenience").cast("double"),
-        "people_per_store": F.try_divide(F.col("population").cast("double"), F.lit(1) + own + rival),
-        "competitive_pressure": F.try_divide(rival.cast("double"), F.lit(1) + own),
-        "day_night_gap": F.col("weekday_day") - F.col("weekday_night"),
-        "log_rent": log1p0("rent"),
-        "log_population": log1p0("population"),
-        "median_income": F.col("median_income"),
-        "weekday_day": F.col("weekday_day"),
-        "invoice_sales_index": F.col("invoice_sales_index"),
-        "hotspot_count": F.col("hotspot_count").cast("double"),
-        "own_stores": own.cast("double"),
-        "rival_stores": rival.cast("double"),
-    }
-    return candidates.select(*KEYS, *[(derived[c] if c in derived else F.lit(None)).cast("double").alias(c)
-                                      for c in FEATURES])
+    day, night = F.col("weekday_day").cast("long"), F.col("weekday_night").cast("long")
+    return candidates.join(measured, village, "left").select(
+        *KEYS, (F.col("format") == "convenience").cast("int").alias("is_convenience"),
+        F.try_divide(F.col("population").cast("double"), F.lit(1) + own + rival).alias("people_per_store"),
+        F.try_divide(rival.cast("double"), F.lit(1) + own).alias("competitive_pressure"),
+        (day - night).alias("day_night_gap"), log1p0("rent").alias("log_rent"),
+        log1p0("population").alias("log_population"), "median_income", day.alias("weekday_day"),
+        "invoice_sales_index", "hotspot_count", "nearest_hotspot_m", "own_stores", "rival_stores")
 
 
 def threshold_of(fmt: F.Column) -> F.Column:
@@ -182,9 +201,17 @@ def recommend(scored: DataFrame) -> DataFrame:
                          F.coalesce(F.col("probability") > cut, F.lit(False)).alias("recommended"))
 
 
-def candidate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_site_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-ready rows of every village with every brand, written as a table."""
     enriched = enrich_candidates(sites.candidate_sites_job(spark, data_dir), sites.load_lookups(spark, data_dir))
-    return candidate_features(enriched)
+    features = candidate_features(enriched, read_table(spark, data_dir, "village_population"),
+                                  read_table(spark, data_dir, "hotspots"))
+    return write_table(features, "candidate_site_features")
+
+
+def candidate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = candidate_site_features_job(spark, data_dir)
+    return features.select(*KEYS, *[F.col(c).cast("double").alias(c) for c in FEATURES])
 
 
 def recommend_sites_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from tessera.plans import funnel
 USER = funnel.USER
 CART_POLICY = {"high": "discount_10pct", "medium": "free_shipping", "low": "none"}
 MARGINS = (0.3, 0.4, 0.5)
+PURCHASE_POLICY = {"high": "reminder", "medium": "free_shipping", "low": "none"}
 DISCOUNT = 0.1  # share of order value given back to the high tier
 SHIPPING = 6.0  # flat free-shipping cost per medium-tier order
 
@@ -106,6 +107,19 @@ def assign_actions(scored: DataFrame, cut: float = 0.35, low: float = 0.21,
     return tiered(scored, cut, low).where(F.col("label") == 0).select(USER, "tier", action.alias("action"))
 
 
+def campaign(scored: DataFrame, stage: str, cut: float, low: float, salt: str = "recovery-1") -> DataFrame:
+    """Every lost (label 0) visitor of a funnel stage with tier, action and test arm.
+
+    The arm is a hash of salt, stage, tier and visitor; visitors without an action have none.
+    """
+    policy = CART_POLICY if stage == "cart" else PURCHASE_POLICY
+    action = F.create_map(*[F.lit(x) for pair in policy.items() for x in pair])[F.col("tier")]
+    drawn = F.when(unit_hash(F.lit(salt), F.lit(stage), F.col("tier"), F.col(USER)) < 0.5, "control").otherwise("treatment")
+    return tiered(scored, cut, low).where(F.col("label") == 0).select(
+        USER, F.lit(stage).alias("stage"), "score", F.lit(cut).alias("cut"), "tier", action.alias("action"),
+        F.when(action != "none", drawn).alias("arm"))
+
+
 def sample_size(p0: float | None, lift: float = 0.5, alpha: float = 0.05, power: float = 0.8) -> int | None:
     """Per-arm size of a two-sided two-proportion z test, variance pooled under the null."""
     if p0 is None or p0 <= 0:

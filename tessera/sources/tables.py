@@ -75,13 +75,14 @@ def _catalog_path(spark: SparkSession) -> str:
 
 
 def _record(spark: SparkSession, kind: str, name: str, alias: str, version: str, path: str) -> None:
+    """Add a catalog entry in a folder of its own, so that jobs running at once don't share a commit."""
     row = [(kind, name, alias, version, path, time.time_ns())]
-    spark.createDataFrame(row, CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(_catalog_path(spark))
+    spark.createDataFrame(row, CATALOG_SCHEMA).coalesce(1).write.parquet(f"{_catalog_path(spark)}/{uuid.uuid4().hex}")
 
 
 def latest_path(spark: SparkSession, kind: str, name: str, alias: str = "") -> str | None:
     """Path of the newest registered version of a table or model, or None."""
-    catalog = read_written(lambda: spark.read.schema(CATALOG_SCHEMA).parquet(_catalog_path(spark)))
+    catalog = read_written(lambda: spark.read.schema(CATALOG_SCHEMA).option("recursiveFileLookup", "true").parquet(_catalog_path(spark)))
     if catalog is None:
         return None
     rows = (catalog.where((F.col("kind") == kind) & (F.col("name") == name) & (F.col("alias") == alias))
