@@ -1,12 +1,12 @@
 """Packing documents into training sequences whose sources keep a target mixture.
 
-Each source is a queue of documents. Deficit round-robin serves the queues in rounds: a
-source earns its share of a sequence per round and sends what its credit covers; what is left
-is carried to the next round. As all queues are full from the start, the round in which a
-piece is sent follows from its place in its queue alone: it is the first round whose summed
-credit reaches the piece's end. So no loop over windows is needed: two distributed running
-totals give every piece its round and its place in the packed stream, and deficits carry
-across sequences and partitions by construction. The stream is cut every ``length`` tokens;
+Each source is a queue of documents. Round-robin serves the queues in rounds: a source earns
+its share of a sequence per round and sends just that, so documents are cut where a round's
+credit ends and every sequence has the mixture. Only a source whose share is a few tokens
+saves up for a piece worth reading. As all queues are full from the start, the round in which
+a token is sent follows from its place in its queue alone. So no loop over windows is needed:
+two distributed running totals give every piece its round and its place in the packed stream,
+across sequences and partitions. The stream is cut every ``length`` tokens;
 only the last sequence can need padding.
 
 A null text is empty and consists of the end token alone. A null source is a source of its
@@ -28,6 +28,7 @@ from tessera.llm.tokenizing import encoder, tokenizer_file
 
 ENCODED = "row long, id long, source string, doc_tokens long, ids binary"
 SALTS = 64
+SHORTEST_GRANT = 64  # tokens
 PIECES = "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string, tokens array<int>"
 
 
@@ -55,11 +56,7 @@ def place_pieces(sizes: DataFrame, length: int, weights: dict[str, float] | None
     them, each source's share of all tokens, so that all queues end together. A source that
     ``weights`` leaves out is served as if it had the smallest share named.
     """
-    cuts = F.sequence(F.lit(0), ((F.col("doc_tokens") - 1) / longest_piece).cast("long"))
-    pieces = (sizes.withColumn("cut", F.explode(cuts)).withColumn("start", F.col("cut") * longest_piece)
-              .withColumn("size", F.least(F.lit(longest_piece), F.col("doc_tokens") - F.col("start")))
-              .select("source", "row", "start", "size"))
-    queued = running_total(pieces, ["source", "row", "start"], "size", "before")
+    queued = running_total(sizes, ["source", "row"], "doc_tokens", "before")
     totals = sizes.groupBy("source").agg(F.sum("doc_tokens").alias("all_tokens"))
     heads = queued.groupBy("source").agg(F.min("before").alias("head"))
     shares = totals.join(heads, "source")
@@ -70,11 +67,22 @@ def place_pieces(sizes: DataFrame, length: int, weights: dict[str, float] | None
     else:
         every = totals.agg(F.sum("all_tokens").alias("every"))
         shares = shares.join(F.broadcast(every)).withColumn("credit", F.col("all_tokens") * F.lit(float(length)) / F.col("every"))
-    # a source can hold most pieces, so each is met by several copies of its share
-    shares = shares.select("source", "head", "credit", F.explode(F.expr(f"sequence(0L, {SALTS - 1}L)")).alias("salt"))
-    served = queued.withColumn("salt", F.col("row") % SALTS).join(shares, ["source", "salt"]).withColumn(
-        "round", F.ceil((F.col("before") - F.col("head") + F.col("size")) / F.col("credit")).cast("long"))
-    stream = running_total(served.select("round", "source", "row", "start", "size"), ["round", "source", "row", "start"], "size", "at")
+    # a grant is a source's credit of one round, in equal parts if it is long; a very small credit is saved up over some rounds
+    grant = F.when(F.col("credit") >= SHORTEST_GRANT, F.col("credit") / F.ceil(F.col("credit") / longest_piece)).otherwise(float(min(SHORTEST_GRANT, longest_piece)))
+    # sources that save up start at different points, so that they don't all send in the same round
+    ahead = F.when(F.col("credit") < SHORTEST_GRANT, F.pmod(F.xxhash64("source"), F.lit(1000)) / 1000).otherwise(0.0)
+    # a source can hold most documents, so each is met by several copies of its share
+    shares = shares.select("source", "head", "credit", grant.alias("grant"), ahead.alias("ahead"), F.explode(F.expr(f"sequence(0L, {SALTS - 1}L)")).alias("salt"))
+    served = queued.withColumn("salt", F.col("row") % SALTS).join(shares, ["source", "salt"]).withColumn("begin", F.col("before") - F.col("head"))
+    end = F.col("begin") + F.col("doc_tokens")
+    # one grant more on both sides, in case a quotient is rounded; empty pieces go
+    grants = F.sequence(F.floor(F.col("begin") / F.col("grant")) - 1, F.floor(end / F.col("grant")) + 1)
+    cut = served.withColumn("k", F.explode(grants))
+    first = F.greatest(F.col("begin"), F.ceil(F.col("k") * F.col("grant")))
+    size = F.least(end, F.ceil((F.col("k") + 1) * F.col("grant"))) - first
+    due = F.ceil((F.col("k") + 1 - F.col("ahead")) * F.col("grant") / F.col("credit") - 1e-6)
+    pieces = cut.select(due.cast("long").alias("round"), "source", "row", (first - F.col("begin")).alias("start"), size.alias("size")).where("size > 0")
+    stream = running_total(pieces, ["round", "source", "row", "start"], "size", "at")
     last = F.floor((F.col("at") + F.col("size") - 1) / length)
     placed = stream.withColumn("sequence_id", F.explode(F.sequence(F.floor(F.col("at") / length), last)))
     begin = F.greatest(F.col("at"), F.col("sequence_id") * length)

@@ -63,3 +63,14 @@ def test_sequences_hold_the_mixture_asked_for(spark):
     # source b lasts for about a third of all tokens at half of each sequence
     assert all(abs(share[i]["a"] - 500) <= 60 for i in range(8))
     assert pack(docs(spark, []), tokenizer_file("word_bpe_49k.json"), end_id=2).count() == 0
+
+
+def test_default_settings_keep_the_mixture_of_many_sources(spark):
+    rows = [(i, "word " * (500 + 997 * i % 3000), "en", f"s{i % 20}", 0) for i in range(400)] + [(900 + i, "word " * 300, "en", f"small{i % 3}", 0) for i in range(6)]
+    got = pack(docs(spark, rows), tokenizer_file("word_bpe_49k.json"), end_id=2, with_tokens=False).groupBy("source").pivot("sequence_id").sum("length").collect()
+    tokens = {r["source"]: np.array([x or 0 for x in r[1:]]) for r in got}
+    total = sum(tokens.values())
+    full = total == 4096
+    assert full.sum() >= len(total) - 1 > 100
+    apart = sum(abs(t[full] / 4096 - t.sum() / total.sum()) for t in tokens.values()) / 2
+    assert apart.max() < 0.06
