@@ -8,7 +8,8 @@ longer repeated run, so only members of intervals with two or more suffixes go o
 loop ends when none are left, after about log2(longest repeated run) turns.
 
 In each interval the smallest place is the original; every other member is a later copy, and
-the lines it covers are deleted. Depth starts at ``min_lines``, so shorter repeats stay.
+the lines it covers are deleted. Runs shorter than ``min_lines`` stay, so that stock lines do,
+unless a single line is a long passage of its own.
 
 Order is by document id. Lines are compared without surrounding white space; blank lines take
 no part and stay. Null and empty texts have no lines. The first copy of every line survives.
@@ -20,22 +21,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.common import read_corpus, running_total, staged
 
+LONG_LINE = 50  # words
 COPIES = T.StructType([T.StructField("lines_removed", T.IntegerType()), T.StructField("n_lines", T.IntegerType()),
                        T.StructField("copied_runs", T.ArrayType(T.StructType([
                            T.StructField("line", T.IntegerType()), T.StructField("lines", T.IntegerType()), T.StructField("original", T.LongType())])))])
 
 
-def _intervals(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Members of intervals of equal ``keys`` with two or more: (place, rank, first), ranked in the order of ``keys``."""
+def _intervals(rows: DataFrame, keys: list[str], *others: str) -> DataFrame:
+    """Members of intervals of equal ``keys`` with two or more: (place, rank, first, *others), ranked in the order of ``keys``."""
     groups = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.min("place").alias("first")).where("n > 1")
     ranked = running_total(groups, keys, "n", "rank").select(*keys, "rank", "first")
-    return staged(rows.join(ranked, keys).select("place", "rank", "first"), "line_ranks")
+    return staged(rows.join(ranked, keys).select("place", "rank", "first", *others), "line_ranks")
 
 
 def _deeper(now: DataFrame, shift: int) -> DataFrame:
@@ -46,20 +48,30 @@ def _deeper(now: DataFrame, shift: int) -> DataFrame:
 
 
 def repeated_runs(lines: DataFrame, min_lines: int) -> DataFrame:
-    """Later copies among ``lines`` (place, key): (place, length, first), at every depth that was ranked."""
-    now, depth = _intervals(lines, ["key"]), 1
+    """Later copies among ``lines`` (place, key, long): (place, length, first), at every depth that was ranked.
+
+    Runs of fewer than ``min_lines`` lines count only if they are one ``long`` line.
+    """
+    now, depth = _intervals(lines, ["key"], "long"), 1
     found = None
     while not now.isEmpty():
-        if depth >= min_lines:
-            copies = now.where("place != first").select("place", F.lit(depth).alias("length"), "first")
+        if depth >= min_lines or depth == 1:
+            copies = now.where("place != first" if depth >= min_lines else "place != first and long")
+            copies = copies.select("place", F.lit(depth).alias("length"), "first")
             found = copies if found is None else found.unionByName(copies)
         shift = depth if depth >= min_lines else min(depth, min_lines - depth)
         now, depth = _deeper(now, shift), depth + shift
     return found if found is not None else now.select("place", F.lit(depth).alias("length"), "first")
 
 
-def delete_repeated_lines(docs: DataFrame, min_lines: int = 2, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without later copies of runs of ``min_lines`` lines or more.
+def _is_long(line: Column, words: int) -> Column:
+    """Whether a line has ``words`` words, or as many characters as these usually take: not all scripts put spaces between words."""
+    return (F.length(line) >= 6 * words) | ((F.length(line) >= 2 * words - 1) & (F.size(F.split(line, r"(?U)\s+")) >= words))
+
+
+def delete_repeated_lines(docs: DataFrame, min_lines: int = 2, text_col: str = "text", id_col: str = "doc_id",
+                          long_line: int | None = None) -> DataFrame:
+    """``docs`` without later copies of runs of ``min_lines`` lines or more, and of single lines of ``long_line`` words or more.
 
     Adds ``n_lines`` (non-blank), ``lines_removed`` and ``copied_runs``: first line, number of
     lines and the place of the original. Columns of these names are replaced.
@@ -67,11 +79,12 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 2, text_col: str = "
     kept = docs.drop(*COPIES.names)
     texts = kept.withColumn("_row", F.monotonically_increasing_id())
     split = F.filter(F.transform(F.split(text_col, "\n"), lambda x: F.trim(F.regexp_replace(x, r"(?U)^\s+|\s+$", ""))), lambda x: x != "")
-    rows = texts.select("_row", F.col(id_col).alias("_id"), F.transform(split, lambda x: F.unhex(F.md5(x))).alias("keys")).where(F.size("keys") > 0)
+    key = lambda x: F.struct(F.unhex(F.md5(x)).alias("key"), (_is_long(x, long_line) if long_line else F.lit(False)).alias("long"))
+    rows = texts.select("_row", F.col(id_col).alias("_id"), F.transform(split, key).alias("keys")).where(F.size("keys") > 0)
     rows = staged(rows, "line_keys")
     begin = running_total(rows.select("_id", "_row", (F.size("keys") + 1).alias("size")), ["_id", "_row"], "size", "begin").select("_row", "begin")
     begin = staged(begin, "line_begin")
-    lines = rows.join(begin, "_row").select("begin", F.posexplode("keys").alias("at", "key")).select((F.col("begin") + F.col("at")).alias("place"), "key")
+    lines = rows.join(begin, "_row").select("begin", F.posexplode("keys").alias("at", "line")).select((F.col("begin") + F.col("at")).alias("place"), "line.*")
     runs = repeated_runs(lines, min_lines)
 
     owner = rows.join(begin, "_row").select("_row", "begin", F.explode(F.sequence(F.lit(0), F.size("keys") - 1)).alias("at"))
@@ -114,6 +127,6 @@ def without_copies(text: str | None, runs: list[dict]) -> tuple[str | None, int,
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without later copies of runs of two or more lines."""
+    """Every document without later copies of runs of two or more lines and of single long lines."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    return delete_repeated_lines(docs)
+    return delete_repeated_lines(docs, long_line=LONG_LINE)

@@ -1,6 +1,6 @@
 import random
 
-from tessera.llm.lines import delete_repeated_lines
+from tessera.llm.lines import deduplicated_documents, delete_repeated_lines
 from tests.llm.helpers import ODD, docs
 
 
@@ -30,3 +30,11 @@ def test_matches_brute_force(spark):
         assert all(r["n_lines"] - r["lines_removed"] == len(want[d]) for d, r in got.items())
     assert got[0]["text"] is None and got[202]["copied_runs"][0]["lines"] == 70
     assert delete_repeated_lines(docs(spark, [])).count() == 0
+
+
+def test_a_long_line_is_a_repeat_of_its_own(spark, tmp_path):
+    long, short, unspaced = " ".join(f"w{i}" for i in range(50)), " ".join(f"w{i}" for i in range(49)), "字" * 300
+    rows = [(i, f"before {i}\n{long}\nbetween {i}\n{short}\nafter {i}\n{unspaced}") for i in range(3)]
+    docs(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: r["text"] for r in deduplicated_documents(spark, str(tmp_path)).collect()}
+    assert got == {0: rows[0][1]} | {i: f"before {i}\nbetween {i}\n{short}\nafter {i}" for i in (1, 2)}
