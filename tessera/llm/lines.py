@@ -1,6 +1,6 @@
 """Removing repeated runs of lines, wherever in the corpus they were first.
 
-Every line gets a place in one long sequence, with a gap after each document. Prefix doubling
+Every line gets a place in one long sequence: its document's number times 2**32, plus its own. Prefix doubling
 ranks the suffixes of that sequence: the rank of a run of 2k lines is the rank of the pair
 (first k lines, next k lines), given out in sorted order. Suffixes of equal rank at depth k
 form the common-prefix interval at that depth. A run that occurs once can't be part of a
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from tessera.llm.common import read_corpus, running_total, staged
 
 LONG_LINE = 50  # words
-COPIES = T.StructType([T.StructField("lines_removed", T.IntegerType()), T.StructField("n_lines", T.IntegerType()),
+COPIES = T.StructType([T.StructField("lines_removed", T.IntegerType()), T.StructField("n_lines", T.IntegerType()), T.StructField("copied_share", T.DoubleType()),
                        T.StructField("copied_runs", T.ArrayType(T.StructType([
                            T.StructField("line", T.IntegerType()), T.StructField("lines", T.IntegerType()), T.StructField("original", T.LongType())])))])
 
@@ -73,8 +73,9 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 2, text_col: str = "
                           long_line: int | None = None) -> DataFrame:
     """``docs`` without later copies of runs of ``min_lines`` lines or more, and of single lines of ``long_line`` words or more.
 
-    Adds ``n_lines`` (non-blank), ``lines_removed`` and ``copied_runs``: first line, number of
-    lines and the place of the original. Columns of these names are replaced.
+    Adds ``n_lines`` (non-blank), ``lines_removed``, ``copied_share``, the largest share of the
+    characters that was copied from one other document, and ``copied_runs``: first line, number
+    of lines and the place of the original. Columns of these names are replaced.
     """
     kept = docs.drop(*COPIES.names)
     texts = kept.withColumn("_row", F.monotonically_increasing_id())
@@ -82,38 +83,39 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 2, text_col: str = "
     key = lambda x: F.struct(F.unhex(F.md5(x)).alias("key"), (_is_long(x, long_line) if long_line else F.lit(False)).alias("long"))
     rows = texts.select("_row", F.col(id_col).alias("_id"), F.transform(split, key).alias("keys")).where(F.size("keys") > 0)
     rows = staged(rows, "line_keys")
-    begin = running_total(rows.select("_id", "_row", (F.size("keys") + 1).alias("size")), ["_id", "_row"], "size", "begin").select("_row", "begin")
+    begin = running_total(rows.select("_id", "_row", F.lit(1).alias("one")), ["_id", "_row"], "one", "number").select("_row", F.shiftleft("number", 32).alias("begin"))
     begin = staged(begin, "line_begin")
     lines = rows.join(begin, "_row").select("begin", F.posexplode("keys").alias("at", "line")).select((F.col("begin") + F.col("at")).alias("place"), "line.*")
     runs = repeated_runs(lines, min_lines)
 
-    owner = rows.join(begin, "_row").select("_row", "begin", F.explode(F.sequence(F.lit(0), F.size("keys") - 1)).alias("at"))
-    owner = owner.select((F.col("begin") + F.col("at")).alias("place"), "_row", "at")
-    copies = runs.join(owner, "place").groupBy("_row").agg(F.collect_list(F.struct("at", "length", "first")).alias("_runs"))
+    at = F.col("place").bitwiseAND((1 << 32) - 1)
+    found = runs.select((F.col("place") - at).alias("begin"), F.struct(at.alias("at"), "length", "first").alias("run"))
+    copies = found.groupBy("begin").agg(F.collect_list("run").alias("_runs")).join(begin, "begin").select("_row", "begin", "_runs")
     names, position = kept.columns, kept.columns.index(text_col)
     schema = T.StructType([*kept.schema.fields, *COPIES.fields])
 
     def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, found = batch.column(text_col).to_pylist(), batch.column("_runs").to_pylist()
-            results = [without_copies(t, r or []) for t, r in zip(texts, found)]
+            texts, begins, found = (batch.column(c).to_pylist() for c in (text_col, "begin", "_runs"))
+            results = [without_copies(t, b, r or []) for t, b, r in zip(texts, begins, found)]
             columns = [batch.column(c) for c in names]
             columns[position] = pa.array([r[0] for r in results], pa.string())
             kind = pa.list_(pa.struct([("line", pa.int32()), ("lines", pa.int32()), ("original", pa.int64())]))
-            new = [pa.array([r[1] for r in results], pa.int32()), pa.array([r[2] for r in results], pa.int32()), pa.array([r[3] for r in results], kind)]
+            new = [pa.array([r[1] for r in results], pa.int32()), pa.array([r[2] for r in results], pa.int32()), pa.array([r[3] for r in results], pa.float64()),
+                   pa.array([r[4] for r in results], kind)]
             yield pa.RecordBatch.from_arrays(columns + new, names=schema.names)
 
     return texts.join(copies.hint("shuffle_hash"), "_row", "left").drop("_row").mapInArrow(delete, schema)
 
 
-def without_copies(text: str | None, runs: list[dict]) -> tuple[str | None, int, int, list[dict]]:
-    """The text without the lines that ``runs`` cover, and where they were copied from."""
+def without_copies(text: str | None, begin: int | None, runs: list[dict]) -> tuple[str | None, int, int, float, list[dict]]:
+    """The text without the lines that ``runs`` cover, and where they were copied from. ``begin``: place of its first line."""
     if text is None:
-        return None, 0, 0, []
+        return None, 0, 0, 0.0, []
     lines = text.split("\n")
     filled = [i for i, x in enumerate(lines) if x.strip()]
     if not runs:
-        return text, 0, len(filled), []
+        return text, 0, len(filled), 0.0, []
     runs = sorted(runs, key=lambda r: (r["at"], -r["length"]))
     gone, out = np.zeros(len(filled), bool), []
     for r in runs:
@@ -122,8 +124,14 @@ def without_copies(text: str | None, runs: list[dict]) -> tuple[str | None, int,
             out[-1]["lines"] = max(out[-1]["lines"], r["at"] + r["length"] - out[-1]["line"])
         elif not out or r["at"] + r["length"] > out[-1]["line"] + out[-1]["lines"]:
             out.append({"line": r["at"], "lines": r["length"], "original": r["first"]})
+    source = np.full(len(filled), begin >> 32)
+    for r in sorted(runs, key=lambda r: r["length"]):  # the longest run that has a line tells its source
+        source[r["at"]:r["at"] + r["length"]] = r["first"] >> 32
+    size = np.array([len(lines[i].strip()) for i in filled])
+    _, owner = np.unique(source, return_inverse=True)
+    share = np.bincount(owner, size * (source != begin >> 32)).max() / size.sum()
     drop = {filled[i] for i in np.flatnonzero(gone)}
-    return "\n".join(x for i, x in enumerate(lines) if i not in drop), len(drop), len(filled), out
+    return "\n".join(x for i, x in enumerate(lines) if i not in drop), len(drop), len(filled), float(share), out
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
