@@ -78,7 +78,8 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 2, text_col: str = "
     of lines and the place of the original. Columns of these names are replaced.
     """
     kept = docs.drop(*COPIES.names)
-    texts = kept.withColumn("_row", F.monotonically_increasing_id())
+    # written once: another scan could be split, and so numbered, in another way
+    texts = staged(kept.withColumn("_row", F.monotonically_increasing_id()), "numbered_texts")
     split = F.filter(F.transform(F.split(text_col, "\n"), lambda x: F.trim(F.regexp_replace(x, r"(?U)^\s+|\s+$", ""))), lambda x: x != "")
     key = lambda x: F.struct(F.unhex(F.md5(x)).alias("key"), (_is_long(x, long_line) if long_line else F.lit(False)).alias("long"))
     rows = texts.select("_row", F.col(id_col).alias("_id"), F.transform(split, key).alias("keys")).where(F.size("keys") > 0)

@@ -195,6 +195,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 def remove_repeats(docs: DataFrame, length: int = 200, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """One row per row of ``docs``: id, ``n_bytes``, ``removed`` (start and end of each removed run) and the ``kept`` bytes."""
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    texts = staged(texts, "numbered_texts")  # written once: another scan could be split, and so numbered, in another way
     spans = repeated_spans(texts.select("row", "text"), length).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
