@@ -33,6 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +45,14 @@ from tessera.llm.tokenizing import gathered, tokenizer_file
 
 #: A space or line feed between two characters that aren't white space: both tokenizers start anew there.
 WORD_START = re.compile(r"(?<=\S)(?=[ \n]\S)")
+#: Texts with white space of another kind than this, or none at all.
+IRREGULAR = (r"^$|^[ \n]|[ \n]$|[ \n][ \n]|[\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+#: How byte-level tokenizers cut a text before merging.
+BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters beyond Latin, Greek and Cyrillic: libraries may know them by different versions of Unicode.
+LATER = re.compile("[^\0-\u052f]")
 SIDE = 20  # bits of a pair's number that hold the id of B
-BUCKET_WORDS, BUCKET_DISTINCT = 8_000_000, 500_000
+BUCKET_WORDS, BUCKET_DISTINCT = 8_000_000, 400_000
 
 
 def merged_groups(a: np.ndarray, b: np.ndarray, work: int = 64) -> tuple[np.ndarray, np.ndarray]:
@@ -103,38 +110,78 @@ class TokenizerPair:
             self.a_bytes[number] = bytes(alphabet[c] for c in entry) if all(c in alphabet for c in entry) else entry.encode()
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.a_sizes, self.b_sizes = (np.fromiter(map(len, t), np.int64, len(t)) for t in (self.a_bytes, self.b_bytes))
         with open(a_path, encoding="utf-8") as file:
             config = json.load(file)
         before = config.get("pre_tokenizer") or {}
         self.by_word = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
                         and not config.get("normalizer") and not any("\n" in p or "▁" in p.lstrip("▁") for p in pieces))
+        # ids in the order of merging are ranks, which a faster library of the same algorithm reads
+        merged = [entries["".join(m if isinstance(m, list) else m.split(" "))] for m in config["model"]["merges"]]
+        self.ranked = None
+        if self.by_word and merged == sorted(merged):
+            import tiktoken
+
+            set_of = set(merged)
+            special = {entry: number for entry, number in entries.items() if number not in set_of and len(self.a_bytes[number]) > 1}
+            ranks = {self.a_bytes[number]: number for entry, number in entries.items() if entry not in special}
+            self.ranked = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
 
     def words(self, text: str) -> list[str]:
         """What to encode apart: words without the space before them, or with the line feed before them.
 
         A word that starts with other white space keeps its space, so that it can't be taken for one of these.
         """
-        if not self.by_word:
-            return [" " + text]
-        if text.replace("\n", " ").split(" ") == text.split():
-            return text.replace("\n", " \n").split(" ")
-        parts = WORD_START.split(" " + text)
-        return [w[1:] if w[0] == " " and not w[1:2].isspace() else w for w in parts]
-
-    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of each word under A and B; both empty where the bytes don't come back."""
-        spaced = [w if w[:1] in (" ", "\n") else " " + w for w in words]
-        a = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
-        b = self.b.encode([w[1:] if w[:1] == " " else w for w in words], num_threads=1)
-        b = [ids[1:] if w[:1] == "\n" else ids for w, ids in zip(words, b)]  # B's own space isn't in the text there
-        want = "".join(spaced).encode()
-        if not all(b"".join(map(table.__getitem__, itertools.chain.from_iterable(ids))) == want
-                   for table, ids in ((self.a_bytes, a), (self.b_bytes, b))):
-            for k, word in enumerate(spaced):
-                word = word.encode()
-                if b"".join(map(self.a_bytes.__getitem__, a[k])) != word or b"".join(map(self.b_bytes.__getitem__, b[k])) != word:
-                    a[k], b[k] = [], []
-        return a, b
+        if not text:
+            return []
+        parts = WORD_START.split(" " + text) if self.by_word else [" " + text]
+        return [w[1:] if w[0] == " " and not w[1:2].isspace() and self.by_word else w for w in parts]
+
+    def _ids_of_a(self, text: str) -> list[int]:
+        if self.ranked and not LATER.search(text):
+            return self.ranked.encode_ordinary(text)
+        return self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _together(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]] | None:
+        """Ids of words that can stand in one text, and how many each has; None if the text doesn't come back."""
+        spaced = [" a", *(w if w[:1] in (" ", "\n") else " " + w for w in words)]  # a first word, whose space B adds
+        text = "".join(spaced)
+        whole = text.encode()
+        ends = np.cumsum(pc.binary_length(pa.array(spaced)).to_numpy(), dtype=np.int64)
+        out = []
+        for table, sizes, ids in ((self.a_bytes, self.a_sizes, self._ids_of_a(text)),
+                                  (self.b_bytes, self.b_sizes, self.b.encode(text[1:]))):
+            if b"".join(map(table.__getitem__, ids)) != whole:
+                return None
+            ids = np.asarray(ids, np.int64)
+            places = np.searchsorted(np.cumsum(sizes[ids]), ends) + 1
+            out.append((ids[places[0]:], np.diff(places)))
+        return out
+
+    def encode(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For A and for B: ids of all words, and how many each word has; none where the bytes don't come back."""
+        found = []
+        apart = [k for k, w in enumerate(words) if w[:1] == " " or w[-1:].isspace() or "▁" in w]
+        order = np.concatenate([np.setdiff1d(np.arange(len(words)), apart), apart]).astype(np.int64)
+        plain = len(words) - len(apart)
+        for at in range(0, plain, 250):
+            part = [words[k] for k in order[at:min(at + 250, plain)]]
+            found += [x] if (x := self._together(part)) else map(self._alone, part)
+        found += [self._alone(words[k]) for k in apart]
+        back, out = np.argsort(order), []
+        for ids, counts in ([np.concatenate([np.zeros(0, np.int64), *(f[side][part] for f in found)]) for part in (0, 1)] for side in (0, 1)):
+            starts = np.cumsum(counts) - counts
+            out.append((ids[gathered(starts[back], counts[back])], counts[back]))
+        return out
+
+    def _alone(self, word: str) -> list[tuple[np.ndarray, np.ndarray]]:
+        nothing = (np.zeros(0, np.int64), np.zeros(1, np.int64))
+        if word[:1] != " " or self.by_word and not word[1:2].isspace():
+            return self._together([word]) or [nothing, nothing]
+        a, b = self._ids_of_a(word), self.b.encode(word[1:])
+        if any(b"".join(map(table.__getitem__, ids)) != word.encode() for table, ids in ((self.a_bytes, a), (self.b_bytes, b))):
+            return [nothing, nothing]
+        return [(np.asarray(ids, np.int64), np.array([len(ids)])) for ids in (a, b)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -156,17 +203,14 @@ class Bucket:
     def __init__(self, pair: TokenizerPair):
         self.pair, self.numbers, self.known, self.size = pair, _Numbers(), 0, 0
         self.documents: list[tuple] = []  # id, word numbers, totals, groups
-        self.texts: list[str] = []
+        self.texts: list[bytes] = []
         self.totals = np.zeros((0, 4), np.int64)  # per word: tokens of A and of B, groups, links
         self.sizes, self.pairs, self.times = [], [], []  # distinct links of the words
-        self.endings = [f"{i}{end}" for end in ",|;" for i in range(max(len(pair.a_bytes), len(pair.b_bytes)))]
+        self.endings = [f"{i}{end}".encode() for end in ",|;" for i in range(max(len(pair.a_bytes), len(pair.b_bytes)))]
 
     def _learn(self, words: list[str]) -> None:
-        a, b = self.pair.encode(words)
-        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (a, b))
-        a, b = (np.fromiter(itertools.chain.from_iterable(x), np.int64) for x in (a, b))
-        bytes_a, bytes_b = (np.fromiter(map(len, t), np.int64, len(t)) for t in (self.pair.a_bytes, self.pair.b_bytes))
-        group_a, group_b = merged_groups(np.cumsum(bytes_a[a]), np.cumsum(bytes_b[b]))
+        (a, n_a), (b, n_b) = self.pair.encode(words)
+        group_a, group_b = merged_groups(np.cumsum(self.pair.a_sizes[a]), np.cumsum(self.pair.b_sizes[b]))
         groups = int(group_a[-1]) + 1 if len(a) else 0
         in_a, in_b = np.bincount(group_a, minlength=groups), np.bincount(group_b, minlength=groups)
         word_of = np.zeros(groups, np.int64)
@@ -179,7 +223,7 @@ class Bucket:
         line[np.arange(len(a)) + (np.cumsum(in_b) - in_b)[group_a]] = a + width * last_a
         line[np.arange(len(b)) + np.cumsum(in_a)[group_b]] = b + 2 * width * last_b
         signs, ends = list(map(self.endings.__getitem__, line.tolist())), np.cumsum(n_a + n_b).tolist()
-        self.texts += ["".join(signs[s:e]) for s, e in zip([0, *ends], ends)]
+        self.texts += [b"".join(signs[s:e]) for s, e in zip([0, *ends], ends)]
         # distinct ids of each group before pairing them, so that a group of many equal tokens stays small
         (a, times_a), (b, times_b) = (np.unique(g << 32 | x, return_counts=True) for g, x in ((group_a, a), (group_b, b)))
         of_b = np.bincount(b >> 32, minlength=groups)
@@ -189,9 +233,23 @@ class Bucket:
         self.times.append(np.repeat(times_a, partners) * times_b[other])
         self.sizes.append(np.bincount(np.repeat(word_of[a >> 32], partners), minlength=len(words)))
 
-    def add(self, ids: list, texts: list[str | None], keep_groups: bool) -> None:
-        parts = [self.pair.words(t) if t else [] for t in texts]
-        numbers = [np.fromiter(map(self.numbers.__getitem__, p), np.int32, len(p)) for p in parts]
+    def _numbers(self, texts: pa.StringArray) -> list[np.ndarray]:
+        """The numbers of each text's words. Arrow splits most texts, so that only distinct words become Python strings."""
+        odd = pc.match_substring_regex(texts, IRREGULAR).to_numpy(zero_copy_only=False) | (not self.pair.by_word)
+        parts = pc.split_pattern(pc.replace_substring(texts.filter(pa.array(~odd)), "\n", " \n"), " ")
+        coded = parts.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))[coded.indices.to_numpy()]
+        ends = np.cumsum(parts.value_lengths().to_numpy())
+        regular = iter(np.split(numbers, ends)[:len(ends)])
+        out = []
+        for text, is_odd in zip(texts if odd.any() else itertools.repeat(None), odd):
+            words = self.pair.words(text.as_py()) if is_odd else ()
+            out.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)) if is_odd else next(regular))
+        return out
+
+    def add(self, ids: list, texts: pa.StringArray, keep_groups: bool) -> None:
+        numbers = self._numbers(texts)
         new = list(itertools.islice(self.numbers, self.known, None))
         for at in range(0, len(new), 50_000):
             self._learn(new[at:at + 50_000])
@@ -201,8 +259,8 @@ class Bucket:
             if not len(n) or not totals[:, 0].all():
                 self.documents.append((key, n[:0], [0] * 4, "", ""))
                 continue
-            text = "".join(map(self.texts.__getitem__, n.tolist()))[:-1]
-            self.documents.append((key, n, totals.sum(0).tolist(), text if keep_groups else None, hashlib.sha256(text.encode()).hexdigest()))
+            text = b"".join(map(self.texts.__getitem__, n.tolist()))[:-1]
+            self.documents.append((key, n, totals.sum(0).tolist(), text.decode() if keep_groups else None, hashlib.sha256(text).hexdigest()))
             self.size += len(n)
 
     def full(self) -> bool:
@@ -215,6 +273,7 @@ class Bucket:
             return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(rows, f.type) for f in schema],
                                               schema=schema)
 
+        self.numbers, self.texts = _Numbers(), []  # not needed any more
         joined = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts]).astype(np.int64)
         pairs, places = np.unique(joined(self.pairs), return_inverse=True)
         sizes, held, seen = joined(self.sizes), np.zeros(len(pairs), np.int64), np.zeros(len(pairs), np.int64)
@@ -257,9 +316,9 @@ def aligned(docs: DataFrame, a_path: str, b_path: str, text_col: str = "text", i
         pair, number = tokenizer_pair(a_path, b_path), TaskContext.get().partitionId() << 32
         bucket, arrow = Bucket(pair), to_arrow_schema(schema)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                bucket.add(part.column("id").to_pylist(), part.column("text").to_pylist(), keep_groups)
+            for at in range(0, batch.num_rows, 4_000):
+                part = batch.slice(at, 4_000)
+                bucket.add(part.column("id").to_pylist(), part.column("text").fill_null(""), keep_groups)
                 if bucket.full():
                     yield from bucket.rows(number, arrow)
                     bucket, number = Bucket(pair), number + 1
@@ -278,8 +337,8 @@ def aligned(docs: DataFrame, a_path: str, b_path: str, text_col: str = "text", i
         held, best = np.zeros(right.num_rows, np.int64), np.zeros(right.num_rows, np.int64)
         place = right.column("place").to_numpy()
         held[place], best[place] = right.column("held").to_numpy(), right.column("best").to_numpy()
-        own = pa.compute.is_null(left.column("places"))
-        words = left.filter(pa.compute.invert(own)).to_pylist()[0]
+        own = pc.is_null(left.column("places"))
+        words = left.filter(pc.invert(own)).to_pylist()[0]
         sizes, places, times = np.frombuffer(words["words"], "<i4"), np.frombuffer(words["places"], "<i4"), np.frombuffer(words["times"], "<i8")
         ends = np.cumsum(sizes)
         sums = [np.append(0, np.cumsum(times * x[places])) for x in (best, held)]
