@@ -47,6 +47,9 @@ from tessera.llm.tokenizing import gathered, tokenizer_file
 WORD_START = re.compile(r"(?<=\S)(?=[ \n]\S)")
 #: Texts with white space of another kind than this, or none at all.
 IRREGULAR = (r"^$|^[ \n]|[ \n]$|[ \n][ \n]|[\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+#: A letter with a full stop or comma at the end of a word: the stop is encoded apart, as it has the same ids after any word.
+STOPPED = r"[A-Za-zÀ-ÖØ-öø-ɏ][.,]$"
+STOPS = ((".",), (",",))  # keys that no word can have
 #: How byte-level tokenizers cut a text before merging.
 BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters beyond Latin, Greek and Cyrillic: libraries may know them by different versions of Unicode.
@@ -115,7 +118,7 @@ class TokenizerPair:
             config = json.load(file)
         before = config.get("pre_tokenizer") or {}
         self.by_word = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
-                        and not config.get("normalizer") and not any("\n" in p or "▁" in p.lstrip("▁") for p in pieces))
+                        and not config.get("normalizer") and not any("\n" in p or "▁" in p.lstrip("▁") or re.search(STOPPED[:-1], p) for p in pieces))
         # ids in the order of merging are ranks, which a faster library of the same algorithm reads
         merged = [entries["".join(m if isinstance(m, list) else m.split(" "))] for m in config["model"]["merges"]]
         self.ranked = None
@@ -142,31 +145,38 @@ class TokenizerPair:
             return self.ranked.encode_ordinary(text)
         return self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _together(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]] | None:
-        """Ids of words that can stand in one text, and how many each has; None if the text doesn't come back."""
-        spaced = [" a", *(w if w[:1] in (" ", "\n") else " " + w for w in words)]  # a first word, whose space B adds
+    @staticmethod
+    def _written(word: str) -> str:
+        return word if word[:1] in (" ", "\n") else " " + word
+
+    def _together(self, parts: list[str]) -> list[tuple[np.ndarray, np.ndarray]] | None:
+        """Ids of parts that can stand in one text, and how many each has; None if the text doesn't come back."""
+        spaced = [" a", *parts]  # a first word, whose space B adds
         text = "".join(spaced)
         whole = text.encode()
         ends = np.cumsum(pc.binary_length(pa.array(spaced)).to_numpy(), dtype=np.int64)
         out = []
         for table, sizes, ids in ((self.a_bytes, self.a_sizes, self._ids_of_a(text)),
                                   (self.b_bytes, self.b_sizes, self.b.encode(text[1:]))):
-            if b"".join(map(table.__getitem__, ids)) != whole:
+            if table is self.b_bytes and b"".join(map(table.__getitem__, ids)) != whole:
                 return None
             ids = np.asarray(ids, np.int64)
-            places = np.searchsorted(np.cumsum(sizes[ids]), ends) + 1
+            reached = np.cumsum(sizes[ids])
+            if reached[-1] != len(whole):  # a byte-level tokenizer can only leave bytes out
+                return None
+            places = np.searchsorted(reached, ends) + 1
             out.append((ids[places[0]:], np.diff(places)))
         return out
 
     def encode(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For A and for B: ids of all words, and how many each word has; none where the bytes don't come back."""
         found = []
-        apart = [k for k, w in enumerate(words) if w[:1] == " " or w[-1:].isspace() or "▁" in w]
+        apart = [k for k, w in enumerate(words) if w in STOPS or w[:1] == " " or w[-1:].isspace() or "▁" in w]
         order = np.concatenate([np.setdiff1d(np.arange(len(words)), apart), apart]).astype(np.int64)
         plain = len(words) - len(apart)
         for at in range(0, plain, 250):
             part = [words[k] for k in order[at:min(at + 250, plain)]]
-            found += [x] if (x := self._together(part)) else map(self._alone, part)
+            found += [x] if (x := self._together(list(map(self._written, part)))) else map(self._alone, part)
         found += [self._alone(words[k]) for k in apart]
         back, out = np.argsort(order), []
         for ids, counts in ([np.concatenate([np.zeros(0, np.int64), *(f[side][part] for f in found)]) for part in (0, 1)] for side in (0, 1)):
@@ -176,8 +186,10 @@ class TokenizerPair:
 
     def _alone(self, word: str) -> list[tuple[np.ndarray, np.ndarray]]:
         nothing = (np.zeros(0, np.int64), np.zeros(1, np.int64))
+        if word in STOPS:
+            return self._together([*word])
         if word[:1] != " " or self.by_word and not word[1:2].isspace():
-            return self._together([word]) or [nothing, nothing]
+            return self._together([self._written(word)]) or [nothing, nothing]
         a, b = self._ids_of_a(word), self.b.encode(word[1:])
         if any(b"".join(map(table.__getitem__, ids)) != word.encode() for table, ids in ((self.a_bytes, a), (self.b_bytes, b))):
             return [nothing, nothing]
@@ -238,9 +250,14 @@ class Bucket:
         odd = pc.match_substring_regex(texts, IRREGULAR).to_numpy(zero_copy_only=False) | (not self.pair.by_word)
         parts = pc.split_pattern(pc.replace_substring(texts.filter(pa.array(~odd)), "\n", " \n"), " ")
         coded = parts.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))[coded.indices.to_numpy()]
-        ends = np.cumsum(parts.value_lengths().to_numpy())
+        stopped = pc.match_substring_regex(coded.dictionary, STOPPED)
+        words = pc.if_else(stopped, pc.utf8_slice_codeunits(coded.dictionary, 0, -1), coded.dictionary).to_pylist()
+        stop = np.where(pc.ends_with(coded.dictionary, "."), *(self.numbers[s] for s in STOPS))
+        both = np.stack([np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)), np.where(stopped, stop, -1)], 1, dtype=np.int32)
+        numbers = both[coded.indices.to_numpy()].ravel()
+        held = numbers >= 0
+        ends = np.append(0, np.cumsum(held))[2 * np.cumsum(parts.value_lengths().to_numpy())]
+        numbers = numbers[held]
         regular = iter(np.split(numbers, ends)[:len(ends)])
         out = []
         for text, is_odd in zip(texts if odd.any() else itertools.repeat(None), odd):
