@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import log1p0
 from tessera.operators import attributions, metrics
 from tessera.operators.backfill import backfill
+from tessera.operators.boosting import boosted_trees, log_odds
 from tessera.operators.spatial import nearest
 from tessera.plans import sites
 from tessera.plans.models import ALIAS, SEED, load_registered, median_fill, model_name, positive_probability, save_registered
@@ -57,6 +58,13 @@ def typed_frame(frame: DataFrame) -> DataFrame:
                         F.col("is_operating").cast("int").alias("is_operating"))
 
 
+def _held_out_report(scored: DataFrame) -> DataFrame:
+    auc = metrics.roc_auc(scored, ["split"]).select("split", "auc")
+    cuts = [metrics.confusion_metrics(scored, cut, ["split"]).select(
+        "split", F.lit(cut).alias("cut"), "precision", "recall") for cut in (0.5, 0.7)]
+    return cuts[0].unionByName(cuts[1]).join(auc, "split", "left")
+
+
 def train_site_model(spark: SparkSession, frame: DataFrame, name: str) -> str:
     """Shallow, subsampled boosted trees on the training stores; saved and registered."""
     rows = typed_frame(frame)
@@ -68,10 +76,7 @@ def train_site_model(spark: SparkSession, frame: DataFrame, name: str) -> str:
     path = save_registered(spark, model, name, ALIAS)
     scored = PipelineModel.load(path).transform(rows.where(is_held_out(F.col("store_id")))).select(
         positive_probability().alias("score"), F.col("is_operating").alias("label"), F.lit("held_out").alias("split"))
-    auc = metrics.roc_auc(scored, ["split"]).select("split", "auc")
-    cuts = [metrics.confusion_metrics(scored, cut, ["split"]).select(
-        "split", F.lit(cut).alias("cut"), "precision", "recall") for cut in (0.5, 0.7)]
-    write_table(cuts[0].unionByName(cuts[1]).join(auc, "split", "left"), f"{name}_report")
+    write_table(_held_out_report(scored), f"{name}_report")
     return path
 
 
@@ -133,6 +138,24 @@ def train_svm_site_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return svm_margins(sites.site_model_frame_job(spark, data_dir))
 
 
+def regularised_site_trees(frame: DataFrame, name: str) -> DataFrame:
+    """Survival trees with penalties on leaves and splits, stored as table ``name`` for ``boosting.log_odds``.
+
+    The ranking quality, precision and recall on the held-out stores go to ``<name>_report``.
+    """
+    rows = typed_frame(frame)
+    trees = write_table(boosted_trees(rows.where(~is_held_out(F.col("store_id"))), FEATURES, "is_operating", "store_id"), name)
+    held = rows.where(is_held_out(F.col("store_id")))
+    scored = held.select((F.lit(1.0) / (1 + F.exp(-log_odds(trees)))).alias("score"), F.col("is_operating").alias("label"), F.lit("held_out").alias("split"))
+    write_table(_held_out_report(scored), f"{name}_report")
+    return trees
+
+
+def site_regularised_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's own settings: shallow trees, drawn stores and features, both penalties 1; one row per node."""
+    return regularised_site_trees(sites.site_model_frame_job(spark, data_dir), model_name("site_regularised_trees", data_dir))
+
+
 def fit_site_forest(frame: DataFrame, trees: int = 200) -> PipelineModel:
     """Random forest on the training stores, with its median fill."""
     train = typed_frame(frame).where(~is_held_out(F.col("store_id")))
