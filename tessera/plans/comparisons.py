@@ -81,7 +81,7 @@ def compare_site_models(scored: DataFrame) -> DataFrame:
 
 def site_model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees, random forest and linear support vectors for store survival on the held-out stores."""
-    frame = sites.site_model_frame_job(spark, data_dir)
+    frame = sites.site_model_frame(spark, data_dir)
     boosted, _ = site_models.site_model(spark, data_dir, frame)
     forest = site_models.fit_site_forest(frame)
     models.save_registered(spark, forest, models.model_name(site_models.SITE_MODEL, data_dir), "random_forest")

@@ -78,5 +78,5 @@ def feature_drift(rows: DataFrame, numbers: Sequence[str], categories: Sequence[
 
 def feature_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift of the cart model's eleven inputs over visitors with an item view."""
-    table = funnel.cart_feature_table_job(spark, data_dir).where(F.col("view_item_count") > 0)
+    table = funnel.cart_feature_table(spark, data_dir).where(F.col("view_item_count") > 0)
     return feature_drift(table, models.SCALED + models.FLAGS, models.CATEGORIES)

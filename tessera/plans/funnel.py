@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import (event_param_int, log1p0, parse_event_date, per_session_seconds, row_hashes,
                                        safe_ratio)
 from tessera.operators.skew import SALT, salted_join
-from tessera.sources.tables import scan_events, write_table
+from tessera.sources.tables import scan_events, source_state, stored_table, write_table
 
 USER = "user_pseudo_id"
 TS = "event_timestamp"
@@ -356,21 +356,35 @@ def cart_feature_table_frame(spark: SparkSession, data_dir: str, config: FunnelC
 
 def cart_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: write the cart-stage feature table and return it."""
-    return write_table(cart_feature_table_frame(spark, data_dir), "cart_feature_table")
+    state = source_state(spark, data_dir, ["web_events"], DEFAULT)
+    return write_table(cart_feature_table_frame(spark, data_dir), "cart_feature_table", state=state)
+
+
+def cart_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cart feature table; written first if the events have changed since."""
+    state = source_state(spark, data_dir, ["web_events"], DEFAULT)
+    return stored_table(spark, "cart_feature_table", state, lambda: cart_feature_table_job(spark, data_dir))
 
 
 def purchase_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = source_state(spark, data_dir, ["web_events"], DEFAULT)
     identity = visitor_identity_job(spark, data_dir)
     table = purchase_features(load_market(spark, data_dir), identity)
-    return write_table(table, "purchase_feature_table")
+    return write_table(table, "purchase_feature_table", state=state)
+
+
+def purchase_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored purchase feature table; written first if the events have changed since."""
+    state = source_state(spark, data_dir, ["web_events"], DEFAULT)
+    return stored_table(spark, "purchase_feature_table", state, lambda: purchase_feature_table_job(spark, data_dir))
 
 
 def cart_training_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_set(cart_feature_table_job(spark, data_dir))
+    return training_set(cart_feature_table(spark, data_dir))
 
 
 def browse_depth_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    cart_table = cart_feature_table_job(spark, data_dir)
+    cart_table = cart_feature_table(spark, data_dir)
     return browse_depth(load_market(spark, data_dir), cart_table)
 
 

@@ -223,7 +223,7 @@ def ensure_model(spark: SparkSession, name: str, alias: str, train: Callable[[],
 
 def cart_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune and register the boosted cart model, reload it and score holdout visitors."""
-    table = funnel.cart_feature_table_job(spark, data_dir)
+    table = funnel.cart_feature_table(spark, data_dir)
     name = model_name(CART_MODEL, data_dir)
     train_cart_model(spark, table, name)
     model, _ = load_registered(spark, name, ALIAS)
@@ -232,7 +232,7 @@ def cart_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every cart-table visitor with the registered cart model; written as a table."""
-    table = funnel.cart_feature_table_job(spark, data_dir)
+    table = funnel.cart_feature_table(spark, data_dir)
     name = model_name(CART_MODEL, data_dir)
     model, version = ensure_model(spark, name, ALIAS, lambda: train_cart_model(spark, table, name))
     scored = score(model, table, [USER]).withColumn("model_version", F.lit(version))
@@ -277,13 +277,13 @@ def fit_forest_cart(table: DataFrame, trees: int = 100) -> PipelineModel:
 
 def train_logistic_cart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-weighted ridge logistic regression; ridge strength chosen by EVAL AUC."""
-    table = funnel.cart_feature_table_job(spark, data_dir)
+    table = funnel.cart_feature_table(spark, data_dir)
     return score(fit_logistic_cart(table), holdout_rows(table), [USER, "cart_label"]).select(USER, "score", "cart_label")
 
 
 def train_forest_cart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout scores of the cart-stage random forest."""
-    table = funnel.cart_feature_table_job(spark, data_dir)
+    table = funnel.cart_feature_table(spark, data_dir)
     return score(fit_forest_cart(table), holdout_rows(table), [USER, "cart_label"]).select(USER, "score", "cart_label")
 
 
@@ -318,7 +318,7 @@ def train_purchase_model(spark: SparkSession, table: DataFrame, name: str, trees
 
 def purchase_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and register the purchase forest, reload it and score holdout visitors."""
-    table = funnel.purchase_feature_table_job(spark, data_dir)
+    table = funnel.purchase_feature_table(spark, data_dir)
     name = model_name(PURCHASE_MODEL, data_dir)
     train_purchase_model(spark, table, name)
     model, _ = load_registered(spark, name, ALIAS)
@@ -349,10 +349,10 @@ def scored_split_rows(model: PipelineModel, rows: DataFrame, label: str) -> Data
 
 def stage_models(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFrame, str, PipelineModel]]:
     """Per funnel stage: the rows its model judges, their label and the registered model."""
-    cart_table = funnel.cart_feature_table_job(spark, data_dir)
+    cart_table = funnel.cart_feature_table(spark, data_dir)
     cart_name = model_name(CART_MODEL, data_dir)
     cart_model, _ = ensure_model(spark, cart_name, ALIAS, lambda: train_cart_model(spark, cart_table, cart_name))
-    purchase_table = funnel.purchase_feature_table_job(spark, data_dir)
+    purchase_table = funnel.purchase_feature_table(spark, data_dir)
     purchase_name = model_name(PURCHASE_MODEL, data_dir)
     purchase_model, _ = ensure_model(spark, purchase_name, ALIAS,
                                      lambda: train_purchase_model(spark, purchase_table, purchase_name))
@@ -390,7 +390,7 @@ def purchase_breakeven_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_attributions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(per-visitor attributions, features ranked by mean absolute attribution)."""
-    table = funnel.cart_feature_table_job(spark, data_dir)
+    table = funnel.cart_feature_table(spark, data_dir)
     name = model_name(CART_MODEL, data_dir)
     model, _ = ensure_model(spark, name, ALIAS, lambda: train_cart_model(spark, table, name))
     prep_model = PipelineModel(stages=model.stages[:-1])

@@ -79,4 +79,4 @@ def approx_item_view_leaders_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_engagement_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement_quantiles(funnel.cart_feature_table_job(spark, data_dir))
+    return engagement_quantiles(funnel.cart_feature_table(spark, data_dir))

@@ -200,15 +200,15 @@ def prune_collinear(corr: DataFrame, priority: Sequence[str] = MODEL_INPUTS, lim
 # ----------------------------------------------------------------------------- jobs
 
 def feature_lift_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_lift(funnel.cart_feature_table_job(spark, data_dir))
+    return feature_lift(funnel.cart_feature_table(spark, data_dir))
 
 
 def feature_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_coverage(funnel.cart_feature_table_job(spark, data_dir))
+    return feature_coverage(funnel.cart_feature_table(spark, data_dir))
 
 
 def skew_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = funnel.cart_feature_table_job(spark, data_dir)
+    table = funnel.cart_feature_table(spark, data_dir)
     return skew_profile(table.where(F.col("data_split_label") == "TRAIN"))
 
 
@@ -218,12 +218,12 @@ def standard_scale_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_missing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    filled = impute_missing(funnel.cart_feature_table_job(spark, data_dir))
+    filled = impute_missing(funnel.cart_feature_table(spark, data_dir))
     return filled.select(USER, *IMPUTE_COLUMNS, "data_split_label")
 
 
 def clip_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    clipped = clip_outliers(funnel.cart_feature_table_job(spark, data_dir))
+    clipped = clip_outliers(funnel.cart_feature_table(spark, data_dir))
     return clipped.select(USER, *CLIP_COLUMNS, "data_split_label")
 
 
@@ -238,7 +238,7 @@ def class_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = funnel.cart_feature_table_job(spark, data_dir)
+    table = funnel.cart_feature_table(spark, data_dir)
     return correlation_matrix(table.where(F.col("data_split_label").isin("TRAIN", "VALIDATION")))
 
 

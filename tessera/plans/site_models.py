@@ -85,14 +85,14 @@ def site_model(spark: SparkSession, data_dir: str, frame: DataFrame | None = Non
     name = model_name(SITE_MODEL, data_dir)
     found = load_registered(spark, name, ALIAS)
     if found is None:
-        train_site_model(spark, sites.site_model_frame_job(spark, data_dir) if frame is None else frame, name)
+        train_site_model(spark, sites.site_model_frame(spark, data_dir) if frame is None else frame, name)
         found = load_registered(spark, name, ALIAS)
     return found
 
 
 def site_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and register the survival model; score the held-out stores with the reloaded model."""
-    frame = sites.site_model_frame_job(spark, data_dir)
+    frame = sites.site_model_frame(spark, data_dir)
     name = model_name(SITE_MODEL, data_dir)
     train_site_model(spark, frame, name)
     model, _ = load_registered(spark, name, ALIAS)
@@ -135,7 +135,7 @@ def svm_margins(frame: DataFrame, strengths: Sequence[float] = (0.001, 0.01, 0.1
 
 def train_svm_site_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM comparison on the stores held out from every survival model."""
-    return svm_margins(sites.site_model_frame_job(spark, data_dir))
+    return svm_margins(sites.site_model_frame(spark, data_dir))
 
 
 def regularised_site_trees(frame: DataFrame, name: str) -> DataFrame:
@@ -153,7 +153,7 @@ def regularised_site_trees(frame: DataFrame, name: str) -> DataFrame:
 
 def site_regularised_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study's own settings: shallow trees, drawn stores and features, both penalties 1; one row per node."""
-    return regularised_site_trees(sites.site_model_frame_job(spark, data_dir), model_name("site_regularised_trees", data_dir))
+    return regularised_site_trees(sites.site_model_frame(spark, data_dir), model_name("site_regularised_trees", data_dir))
 
 
 def fit_site_forest(frame: DataFrame, trees: int = 200) -> PipelineModel:
@@ -255,7 +255,7 @@ def site_attributions(spark: SparkSession, data_dir: str, rows: DataFrame, keys:
 
 def site_feature_attributions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and feature, the additive share of the model's survival log-odds."""
-    frame = typed_frame(sites.site_model_frame_job(spark, data_dir))
+    frame = typed_frame(sites.site_model_frame(spark, data_dir))
     return write_table(site_attributions(spark, data_dir, frame, ["store_id"]), "site_feature_attributions")
 
 
@@ -306,7 +306,7 @@ def site_brief_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole study: enrich, train on pooled formats, score, recommend and explain candidates."""
-    frame = sites.site_model_frame_job(spark, data_dir)
+    frame = sites.site_model_frame(spark, data_dir)
     train_site_model(spark, frame, model_name(SITE_MODEL, data_dir))
     recommended = recommend_sites_job(spark, data_dir)
     brief = site_brief(recommended, candidate_attributions(spark, data_dir)).select(

@@ -18,7 +18,7 @@ from tessera.functions.columns import log1p0
 from tessera.operators.backfill import any_equals, any_null, backfill, join_audit, null_or_zero
 from tessera.operators.spatial import count_within, nearest, pairs_within, weighted_points
 from tessera.operators.stats import pooled_t
-from tessera.sources.tables import read_table, write_table
+from tessera.sources.tables import read_table, source_state, stored_table, write_table
 
 NOT_FOUND = "找不到"  # the source's spelling of "area not found"
 RADIUS_M = 500.0
@@ -169,6 +169,8 @@ def site_ratios(table: DataFrame, competitors: DataFrame) -> DataFrame:
         (F.col("weekday_day") - F.col("weekday_night")).alias("day_night_gap"))
 
 
+SITE_SOURCES = ["stores", "area_fixes", "footfall", "village_income", "village_population", "village_spend", "store_geocodes", "rent_listings",
+                "hotspots"]
 MODEL_FEATURES = ["is_convenience", "people_per_store", "competitive_pressure", "day_night_gap", "log_rent",
                   "log_population", "median_income", "weekday_day", "invoice_sales_index", "hotspot_count",
                   "nearest_hotspot_m", "own_stores", "rival_stores"]
@@ -268,8 +270,16 @@ def site_ratios_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_model_frame_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the model-ready store table and return it."""
+    state = source_state(spark, data_dir, SITE_SOURCES)
     frame = model_frame(training_table(spark, data_dir), read_table(spark, data_dir, "hotspots"))
-    return write_table(frame, "site_model_frame")
+    return write_table(frame, "site_model_frame", state=state)
+
+
+def site_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model-ready store table; written first if one of its sources has changed since."""
+    state = source_state(spark, data_dir, SITE_SOURCES)
+    return stored_table(spark, "site_model_frame", state, lambda: site_model_frame_job(spark, data_dir))
 
 
 def screen_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,4 +287,4 @@ def screen_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_separation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_separation(site_model_frame_job(spark, data_dir))
+    return label_separation(site_model_frame(spark, data_dir))

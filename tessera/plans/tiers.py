@@ -199,7 +199,7 @@ def trigger_audiences(non_buyers: DataFrame, q_time: float | None, q_value: floa
 
 def trigger_audiences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remarketing lists over the purchase-stage visitors who did not buy."""
-    non_buyers = funnel.purchase_feature_table_job(spark, data_dir).where(F.col("purchase_label") == 0)
+    non_buyers = funnel.purchase_feature_table(spark, data_dir).where(F.col("purchase_label") == 0)
     q_time = exact_percentiles(non_buyers, "total_engaged_time_seconds", [0.75])[0]
     q_value = exact_percentiles(non_buyers, "cart_value", [0.75])[0]
     return trigger_audiences(non_buyers, q_time, q_value)

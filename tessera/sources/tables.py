@@ -9,10 +9,14 @@ Written tables are never overwritten in place. Each write goes to a new version
 folder under ``<shared>/tessera/tables/<name>/`` and is recorded in an append-only
 catalog; readers take the newest version. "Replacing an earlier run" therefore
 means superseding it, and no job deletes data it did not create in the same run.
+
+A table can also be recorded under the state of the sources it was made from. Jobs that only
+need such a table read the stored one, and make it anew once a source or setting has changed.
 """
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Callable
@@ -90,9 +94,24 @@ def latest_path(spark: SparkSession, kind: str, name: str, alias: str = "") -> s
     return rows[0]["path"] if rows else None
 
 
-def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def source_state(spark: SparkSession, data_dir: str, names: list[str], settings: object = None) -> str:
+    """A fingerprint of the files of source tables (path, size, time of change) and of settings. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(data_dir, n) for n in names])
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha256(repr((*state, sorted(names), settings)).encode()).hexdigest()
+
+
+def stored_table(spark: SparkSession, name: str, state: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Table ``name`` as stored for ``state``, or what ``build`` makes and stores now."""
+    path = latest_path(spark, "table", name, state)
+    return spark.read.parquet(path) if path else build()
+
+
+def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None, state: str | None = None) -> DataFrame:
     """Write ``df`` as the newest version of table ``name`` and return it read back.
 
+    ``state`` names the sources it was made from, for ``stored_table``; take it before reading them.
+
     Reading back cuts the lineage: later stages start from the stored files, and a
     lost executor costs a re-read instead of a recomputation of the whole plan.
     """
@@ -103,7 +122,8 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    _record(spark, "table", name, "", version, path)
+    for alias in filter(lambda a: a is not None, ("", state)):
+        _record(spark, "table", name, alias, version, path)
     return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
 
 
