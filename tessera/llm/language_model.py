@@ -1,36 +1,46 @@
-"""Scoring texts with a hierarchical Pitman-Yor model of words and their letters.
-
-Words are dishes in one large restaurant whose new tables are served from a model of letters:
-one restaurant for each context of three letters, which shares its parent with all contexts
-that have the same last two, and so on up to the root. The letters and their contexts are
-fixed in number, so that part of the model has a fixed size; the table of words grows with the corpus and stays distributed.
-
-Seating is sampled by Gibbs sweeps. A sweep seats every word's customers anew given the letter
-model, which is then seated anew from the tables the words opened. The probability of a word
-is its predictive probability averaged over the sweeps after the first. All words never seen
-in training are one event, "unknown", with all the probability that known words leave; so
-probabilities sum to 1 over the same events as those of the smoothed word counts beside them.
-
-Texts are scored in blocks: each block looks its distinct words up once. A null or empty text
+"""Scoring texts with a hierarchical Pitman-Yor model of word pairs, words and letters.
+
+A word is served in the restaurant of the word before it (the end token before a text's first
+word). Every frequent word has a restaurant of its own; rarer ones share one with words of the
+same last two letters. New tables of all of them are served from one restaurant of words, and
+its new tables from a model of letters: one restaurant for each context of three letters, which
+shares its parent with all contexts that have the same last two, and so on up to the root.
+Restaurants and letters are fixed in number, so what all tasks must know has a fixed size; the
+table of words, each with its counts in every restaurant, grows with the corpus and stays distributed.
+
+Seating is sampled by Gibbs sweeps. A sweep seats each word's customers anew, first after every
+preceding word, then their tables as customers of the word restaurant; the letter model is then
+seated anew from the tables opened there. Predictive probabilities are averaged over the sweeps
+after the first. All words never seen in training are one event, "unknown", with all the
+probability that known words leave, so probabilities sum to 1 in every restaurant, over the same
+events as those of the smoothed word counts beside them.
+
+Texts are scored in blocks: each block looks its distinct word pairs up once. A null or empty text
 is the end token alone. Without training texts every token is unknown, hence certain: score 0.
+Rows with a null id are scored like any other.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import crc_fold, in_bytes, read_corpus, staged, texts_of
+from tessera.llm.common import crc_fold, discard, in_bytes, read_corpus, staged, texts_of
 
 END = b" "  # no word holds a space, so it can stand for the end of a text and of a word
 LETTERS = 64
 CONTEXTS = (1, LETTERS, LETTERS, 16)  # how many contexts each further letter tells apart
+OWN, SHARED = 4096, 1024  # restaurants of one frequent word each (from 1), and those that rarer words share
+RESTAURANTS = OWN + SHARED
 BLOCK_CHARS = 32 << 20
+BLOCKS_PER_COPY = 1024
 STRENGTH = 1.0
 LETTER_DISCOUNT = 0.5
 
@@ -41,12 +51,10 @@ class _Numbers(dict):
         return number
 
 
-def word_blocks(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Texts of ``docs`` (id, text, training) as word numbers, and each block's words.
-
-    Returns (block, ids, training, sizes, words) with packed arrays, and (block, number, word,
-    n): a block's distinct words with how often its training texts have them.
-    """
+def word_blocks(docs: DataFrame) -> DataFrame:
+    """Texts of ``docs`` (id, text, training) in blocks of word numbers, with each block's distinct words."""
+    packed = "block long, ids array<long>, training binary, sizes binary, numbers binary, words binary"
+    schema = pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())), *((c, pa.binary()) for c in ("training", "sizes", "numbers", "words"))])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -58,27 +66,109 @@ def word_blocks(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                 words.append(END)
                 sizes.append(len(words))
                 texts.append(np.fromiter(map(table.__getitem__, words), np.int32, len(words)))
-            words, sizes = np.concatenate(texts), np.array(sizes, np.int64)
-            ids, training = np.array([r[0] for r in part], np.int64), np.array([r[2] for r in part], bool)
-            seen = np.bincount(words[np.repeat(training, sizes)], minlength=len(table))
-            yield pa.RecordBatch.from_pylist([{"block": block, "ids": ids.tobytes(), "training": training.tobytes(), "sizes": sizes.tobytes(),
-                                               "numbers": words.tobytes(), "words": b"\n".join(table), "seen": seen.tobytes()}])
+            yield pa.RecordBatch.from_pylist([{"block": block, "ids": [r[0] for r in part], "training": np.array([r[2] for r in part], bool).tobytes(),
+                                               "sizes": np.array(sizes, np.int64).tobytes(), "numbers": np.concatenate(texts).tobytes(),
+                                               "words": b"\n".join(table)}], schema)
             block += 1
 
-    packed = "block long, ids binary, training binary, sizes binary, numbers binary, words binary, seen binary"
-    blocks = staged(docs.mapInArrow(number, packed), "word_blocks")
+    return staged(docs.mapInArrow(number, packed), "word_blocks")
+
+
+def _training_tokens(row: dict) -> np.ndarray:
+    return np.repeat(np.frombuffer(row["training"], bool), np.frombuffer(row["sizes"], np.int64))
+
+
+def frequent_words(blocks: DataFrame) -> dict[bytes, int]:
+    """The words with a restaurant of their own, numbered from 1: at most ``OWN`` - 1, the most frequent first.
+
+    A block names its words with at least one in ``OWN`` of its training tokens. A word that is as
+    frequent in the whole corpus is so in some block.
+    """
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for b in batches for r in b.to_pylist()):
+            words = row["words"].split(b"\n")
+            seen = np.bincount(np.frombuffer(row["numbers"], np.int32)[_training_tokens(row)], minlength=len(words))
+            often = np.flatnonzero(seen * OWN >= max(1, seen.sum()))
+            yield pa.RecordBatch.from_arrays([pa.array([words[i] for i in often], pa.binary()), pa.array(seen[often])], ["word", "n"])
+
+    named = blocks.select("training", "sizes", "numbers", "words").mapInArrow(name, "word binary, n long")
+    top = named.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(OWN - 1).collect()
+    return {bytes(r["word"]): i for i, r in enumerate(top, 1)}
+
+
+def _pairs(numbers: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """Each token's word and restaurant as one number. The token before a text's first is the end of another."""
+    return numbers.astype(np.int64) * RESTAURANTS + context[np.roll(numbers, 1)]
+
+
+def _pack(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """``values`` cut at ``ends`` (from the first value on) as one binary value per piece."""
+    at = ((ends - ends[0]) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(values[ends[0]:ends[-1]]))])
+
+
+def _unpack(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values of packed pieces, and the row of each."""
+    sizes = pc.binary_length(column).to_numpy(zero_copy_only=False) // np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(column.to_pylist()), kind), np.repeat(np.arange(len(column)), sizes)
+
+
+def block_words(blocks: DataFrame, frequent: dict[bytes, int], copies: int) -> DataFrame:
+    """One row per block and distinct word: ``context`` is the restaurant of what follows it, ``after``
+    lists the restaurants in which the block has the word, ``n`` how often in training texts.
+
+    ``copy`` deals the rows of a frequent word out, so that not all blocks meet in one task.
+    """
+    known = blocks.sparkSession.sparkContext.broadcast(frequent)  # fewer than OWN words
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = known.value
+        for row in (r for b in batches for r in b.to_pylist()):
+            words = row["words"].split(b"\n")
+            context = np.fromiter((own.get(w) or OWN + zlib.crc32(w[-2:]) % SHARED for w in words), np.int16, len(words))
+            pairs, place = np.unique(_pairs(np.frombuffer(row["numbers"], np.int32), context), return_inverse=True)
+            n = np.bincount(place[_training_tokens(row)], minlength=len(pairs))
+            after, ends = (pairs % RESTAURANTS).astype(np.int16), np.searchsorted(pairs, np.arange(len(words) + 1) * RESTAURANTS)
+            copy = np.where(context < OWN, (row["block"] + (row["block"] >> 32)) % copies, 0).astype(np.int32)
+            for at in range(0, len(words), 50_000):
+                to = min(at + 50_000, len(words))
+                cut = ends[at:to + 1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(to - at, row["block"])), pa.array(np.arange(at, to, dtype=np.int32)), pa.array(words[at:to], pa.binary()),
+                     pa.array(context[at:to]), pa.array(copy[at:to]), _pack(after, cut), _pack(n, cut)],
+                    ["block", "number", "word", "context", "copy", "after", "n"])
+
+    return blocks.select("block", "training", "sizes", "numbers", "words").mapInArrow(
+        spread, "block long, number int, word binary, context short, copy int, after binary, n binary")
+
+
+def add_up(words: DataFrame, *keys: str) -> DataFrame:
+    """One row per word and task, its counts ``n`` in each restaurant of ``after`` summed. Counts of 0 go, their words stay."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
         for batch in batches:
-            for block, words, seen in zip(*(batch.column(c).to_pylist() for c in ("block", "words", "seen"))):
-                words, seen = pa.array(words.split(b"\n"), pa.binary()), np.frombuffer(seen, np.int64)
-                for at in range(0, len(seen), 50_000):
-                    n = len(seen[at:at + 50_000])
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), pa.array(np.arange(at, at + n, dtype=np.int32)),
-                                                      words[at:at + n], pa.array(seen[at:at + n])], ["block", "number", "word", "n"])
-
-    words = blocks.select("block", "words", "seen").mapInArrow(spread, "block long, number int, word binary, n long")
-    return blocks.drop("words", "seen"), words
+            if not len(batch):
+                continue
+            if held:
+                batch = pa.Table.from_batches([held, batch.select(held.schema.names)]).combine_chunks().to_batches()[0]
+            word = batch.column("word")
+            new = np.append(True, pc.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False))
+            after, row = _unpack(batch.column("after"), np.int16)
+            n, _ = _unpack(batch.column("n"), np.int64)
+            pairs, place = np.unique(((np.cumsum(new) - 1)[row] * RESTAURANTS + after)[n > 0], return_inverse=True)
+            total = np.bincount(place, n[n > 0], len(pairs)).astype(np.int64)
+            ends = np.searchsorted(pairs, np.arange(new.sum() + 1) * RESTAURANTS)
+            out = pa.RecordBatch.from_arrays([word.filter(pa.array(new)), _pack((pairs % RESTAURANTS).astype(np.int16), ends), _pack(total, ends)],
+                                             ["word", "after", "n"])
+            yield out[:-1]
+            held = out[-1:]
+        if held:
+            yield held
+
+    rows = words.select("word", "after", "n", *(k for k in keys if k != "word")).repartition(*keys).sortWithinPartitions("word")
+    return rows.select("word", "after", "n").mapInArrow(add, "word binary, after binary, n binary")
 
 
 def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
@@ -151,98 +241,183 @@ class Letters:
         return ((one * CONTEXTS[2] + two) * CONTEXTS[3] + three % CONTEXTS[3]) * LETTERS + letters[3:], first, data[3:]
 
 
-def learn_words(vocabulary: DataFrame, sweeps: int, seed: int) -> DataFrame:
-    """``vocabulary`` (word, n) with ``chance``, the averaged predictive probability of each word."""
-    spark = vocabulary.sparkSession
-    sizes = vocabulary.agg(F.sum("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2), F.count_if(F.col("n") > 0)).first()
-    total, once, twice, tables = (x or 0 for x in sizes)
-    discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+def _discount(once: int, twice: int) -> float:
+    return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+
+
+def _sums(df: DataFrame, add, size: int) -> np.ndarray:
+    """Sums of ``size`` fixed counters, to which ``add(batch, counters)`` adds in every task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, np.int64)
+        counters = np.zeros(size, np.int64)
         for batch in batches:
-            total += np.bincount(np.frombuffer(b"".join(batch.column("word").to_pylist()), np.uint8), minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], ["byte", "n"])
-
-    frequency = np.zeros(256, np.int64)
-    for r in vocabulary.where("n > 0").select("word").mapInArrow(count, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect():
-        frequency[r["byte"]] = r["n"]
-    letters, draw = Letters(frequency), np.random.default_rng(seed)
-    now, averaged = vocabulary.withColumn("chance", F.lit(0.0)), 0
+            if len(batch):
+                add(batch, counters)
+        at = np.flatnonzero(counters)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counters[at])], ["counter", "n"])
+
+    found = df.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()  # at most ``size`` rows
+    sums = np.zeros(size, np.int64)
+    sums[found["counter"].to_numpy(int)] = found["n"]
+    return sums
+
+
+class Pairs:
+    """What all tasks know of the restaurants after a word: customers, and new tables in each averaged sweep."""
+
+    def __init__(self, customers: np.ndarray, discount: float):
+        self.customers, self.discount = customers, discount
+        self.tables, self.fresh = np.zeros(RESTAURANTS), []
+
+    def chances(self, asked: pa.Array, model: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Averaged probability of each row's word in each of the restaurants ``asked`` for, and their rows."""
+        asked, row = _unpack(asked, np.int16)
+        after, at = _unpack(model.column("after"), np.int16)
+        n, tables = _unpack(model.column("n"), np.int64)[0], _unpack(model.column("tables_after"), np.int32)[0]
+        sweeps = len(self.fresh)
+        words = model.column("chances").flatten().to_numpy().reshape(-1, sweeps)
+        chance = sum(self.fresh[s][asked] * words[row, s] for s in range(sweeps))
+        have, want = at * RESTAURANTS + after, row * RESTAURANTS + asked
+        place = np.searchsorted(have, want)
+        hit = np.flatnonzero(np.append(have, -1)[place] == want)
+        place = place[hit]
+        chance[hit] += (sweeps * n[place] - self.discount * tables[place]) / (self.customers[after[place]] + STRENGTH)
+        return chance / sweeps, row
+
+
+def learn_words(vocabulary: DataFrame, sweeps: int, seed: int) -> tuple[DataFrame, Pairs]:
+    """Seat ``vocabulary`` (word, after, n) in ``sweeps`` of 2 or more.
+
+    Returns it with ``tables_after`` (each word's tables in each restaurant, summed over the averaged
+    sweeps) and ``chances`` (its probability in the word restaurant in each of them), and the ``Pairs``.
+    """
+    spark = vocabulary.sparkSession
+
+    def describe(batch: pa.RecordBatch, counters: np.ndarray) -> None:
+        after, row = _unpack(batch.column("after"), np.int16)
+        n, _ = _unpack(batch.column("n"), np.int64)
+        counters[:RESTAURANTS] += np.bincount(after, n, RESTAURANTS).astype(np.int64)
+        kinds = np.bincount(row, minlength=len(batch))
+        known = batch.column("word").filter(pa.array(kinds > 0)).to_pylist()
+        counters[RESTAURANTS:-4] += np.bincount(np.frombuffer(b"".join(known), np.uint8), minlength=256)
+        counters[-4:] += [(n == 1).sum(), (n == 2).sum(), (kinds == 1).sum(), (kinds == 2).sum()]
+
+    sums = _sums(vocabulary, describe, RESTAURANTS + 256 + 4)
+    pairs, discount = Pairs(sums[:RESTAURANTS], _discount(*sums[-4:-2])), _discount(*sums[-2:])
+    total, tables = max(1, int(sums[:RESTAURANTS].sum())), int(sums[-2:].sum())
+    letters, draw = Letters(sums[RESTAURANTS:-4]), np.random.default_rng(seed)
+    before, summed = None, np.zeros(RESTAURANTS)
+    now = vocabulary.select("*", F.lit(b"").alias("tables_after"), F.lit(-1.0).alias("chance"), F.array().cast("array<double>").alias("chances"))
+    schema = "word binary, after binary, n binary, tables_after binary, chances array<double>, customers long, tables long, spelled double"
     for sweep in range(sweeps):
-        shared = spark.sparkContext.broadcast((letters.letter, letters.rest, letters.log))  # 16 MB, whatever the corpus
+        # the letter model and one number per restaurant: 16 MB, whatever the corpus
+        shared = spark.sparkContext.broadcast((letters.letter, letters.rest, letters.log, STRENGTH + pairs.discount * pairs.tables))
         new_table = STRENGTH + discount * tables
 
         def sit(batches: Iterator[pa.RecordBatch], shared=shared, new_table=new_table, sweep=sweep) -> Iterator[pa.RecordBatch]:
             own = np.random.default_rng([seed, sweep, TaskContext.get().partitionId()])
+            letters = Letters.__new__(Letters)
+            letters.letter, letters.rest, letters.log, new_after = shared.value
             for batch in batches:
-                letters = Letters.__new__(Letters)
-                letters.letter, letters.rest, letters.log = shared.value
+                if not len(batch):
+                    continue
+                after, row = _unpack(batch.column("after"), np.int16)
+                n, _ = _unpack(batch.column("n"), np.int64)
+                chance = batch.column("chance").to_numpy() if sweep else np.bincount(row, n, len(batch)) / total
+                opened = seat(n, new_after[after] * chance[row], pairs.discount, own)
+                customers = np.bincount(row, opened, len(batch)).astype(np.int64)
                 cells, first, data = letters.spell(batch.column("word").to_pylist())
                 spelled = np.exp(np.add.reduceat(letters.log[cells] + letters.rest[data], first, dtype=np.float64))
-                opened = seat(batch.column("n").to_numpy(), new_table * spelled, discount, own)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spelled), pa.array(opened)], [*batch.schema.names, "spelled", "tables"])
-
-        seated = staged(now.mapInArrow(sit, "word binary, n long, chance double, spelled double, tables long"), "seating")
-        tables, spelled = (x or 0 for x in seated.where("n > 0").agg(F.sum("tables"), F.sum("spelled")).first())
-
-        def spell(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+                if sweep > 1:
+                    opened = opened + _unpack(batch.column("tables_after"), np.int32)[0]
+                ends = np.searchsorted(row, np.arange(len(batch) + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c) for c in ("word", "after", "n")), _pack(opened.astype(np.int32), ends), batch.column("chances"),
+                     pa.array(customers), pa.array(seat(customers, new_table * spelled, discount, own)), pa.array(spelled)],
+                    ["word", "after", "n", "tables_after", "chances", "customers", "tables", "spelled"])
+
+        seated = staged(now.mapInArrow(sit, schema), "seating")
+        if before:
+            discard(before)
+        before = seated
+        customers, tables, spelled = (x or 0 for x in seated.where("customers > 0").agg(F.sum("customers"), F.sum("tables"), F.sum("spelled")).first())
+
+        def serve(batch: pa.RecordBatch, counters: np.ndarray, shared=shared) -> None:
             letters = Letters.__new__(Letters)
-            letters.letter, letters.rest, letters.log = shared.value
-            total = np.zeros(len(letters.log), np.int64)
-            for batch in batches:
-                words = batch.column("word").to_pylist()
-                cells, first, _ = letters.spell(words)
-                times = np.repeat(batch.column("tables").to_numpy(), np.diff(np.append(first, len(cells))))
-                at, place = np.unique(cells, return_inverse=True)
-                total[at] += np.bincount(place, times, len(at)).astype(np.int64)
-            at = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["cell", "n"])
-
-        served = seated.where("tables > 0").select("word", "tables").mapInArrow(spell, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-        customers = np.zeros(len(letters.log), np.int64)  # at most one row per cell came back
-        customers[served["cell"].to_numpy(int)] = served["n"]
-        letters.sweep(customers, draw)
+            letters.letter, letters.rest, letters.log, _ = shared.value
+            cells, first, _ = letters.spell(batch.column("word").to_pylist())
+            times = np.repeat(batch.column("tables").to_numpy(), np.diff(np.append(first, len(cells))))
+            at, place = np.unique(cells, return_inverse=True)
+            counters[RESTAURANTS + at] += np.bincount(place, times, len(at)).astype(np.int64)
+            after, opened = _unpack(batch.column("after"), np.int16)[0], _unpack(batch.column("tables_after"), np.int32)[0]
+            counters[:RESTAURANTS] += np.bincount(after, opened, RESTAURANTS).astype(np.int64)
+
+        served = _sums(seated.where("tables > 0").select("word", "tables", "after", "tables_after"), serve, RESTAURANTS + len(letters.log))
+        pairs.tables = served[:RESTAURANTS] - summed
+        letters.sweep(served[RESTAURANTS:], draw)
+        new = F.when(F.col("customers") > 0, F.col("spelled")).otherwise(max(1 - spelled, 1e-9))
+        chance = (F.col("customers") - discount * F.col("tables") + (STRENGTH + discount * tables) * new) / (customers + STRENGTH)
+        now = seated.select("word", "after", "n", "tables_after", "chances", chance.alias("chance"))
         if sweep:  # the first sweep's spellings come from an even model
-            averaged += 1
-            new = F.when(F.col("n") > 0, F.col("spelled")).otherwise(max(1 - spelled, 1e-9))
-            chance = (F.col("n") - discount * F.col("tables") + (STRENGTH + discount * tables) * new) / (total + STRENGTH)
-        else:
-            chance = F.lit(0.0)
-        now = seated.select("word", "n", (F.col("chance") + chance).alias("chance"))
-    return now.withColumn("chance", F.col("chance") / max(1, averaged))
+            summed = served[:RESTAURANTS]
+            pairs.fresh.append((STRENGTH + pairs.discount * pairs.tables) / (pairs.customers + STRENGTH))
+            now = now.withColumn("chances", F.concat("chances", F.array("chance")))
+    return now.drop("chance"), pairs
 
 
-def score_texts(docs: DataFrame, training: Column, text_col: str = "text", id_col: str = "doc_id", sweeps: int = 4, seed: int = 1) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, text_col: str = "text", id_col: str = "doc_id", sweeps: int = 4, seed: int = 1,
+                blocks_per_copy: int = BLOCKS_PER_COPY) -> DataFrame:
     """One row per row of ``docs``: its log10 probability and that of a smoothed word-count model.
 
     ``training`` marks the rows to learn from. Also: ``n_tokens``, ``n_known`` (tokens seen in
-    training), ``train_tokens`` and ``perplexity`` per token.
+    training), ``train_tokens`` and ``perplexity`` per token. The entry of a frequent word is copied
+    once for every ``blocks_per_copy`` blocks of texts that look it up.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    blocks, words = word_blocks(rows)
-    words = staged(words, "block_words")
-    vocabulary = staged(words.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    total, kinds = (x or 0 for x in vocabulary.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first())
-    model = learn_words(vocabulary, sweeps, seed).select("word", F.col("n").alias("c"), F.log10("chance").alias("log"))
-    looked_up = words.select("block", "number", "word").join(model, "word").select("block", "number", "c", "log")
+    blocks = word_blocks(rows)
+    copies, frequent = blocks.count() // blocks_per_copy + 1, frequent_words(blocks)
+    words = block_words(blocks, frequent, copies)
+    vocabulary = add_up(words, "word", "copy")
+    vocabulary = staged(add_up(vocabulary, "word") if copies > 1 else vocabulary, "vocabulary")
+    model, pairs = learn_words(vocabulary, sweeps, seed)
+    total, kinds = int(pairs.customers.sum()), vocabulary.where(F.length("n") > 0).count()
+    if copies > 1:
+        often = F.broadcast(docs.sparkSession.createDataFrame([(w, copies) for w in frequent], "word binary, copies int"))  # fewer than OWN rows
+        model = model.join(often, "word", "left").withColumn("copy", F.explode(F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1))).drop("copies")
+    else:
+        model = model.withColumn("copy", F.lit(0))
+    shared = docs.sparkSession.sparkContext.broadcast(pairs)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            chance, row = shared.value.chances(batch.column("asked"), batch)
+            n, at = _unpack(batch.column("n"), np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("block", "number", "context")), pa.array(np.bincount(at, n, len(batch)).astype(np.int64)),
+                 _pack(np.log10(chance).astype(np.float32), np.searchsorted(row, np.arange(len(batch) + 1)))], ["block", "number", "context", "c", "logs"])
+
+    asked = words.select("block", "number", "context", "word", "copy", F.col("after").alias("asked"))
+    looked_up = asked.join(model, ["word", "copy"]).drop("word", "copy").mapInArrow(answer, "block long, number int, context short, c long, logs binary")
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         out = []
-        order = np.argsort(found.column("number").to_numpy())
-        c, log = found.column("c").to_numpy()[order], found.column("log").to_numpy()[order]
+        found = found.take(np.argsort(found.column("number").to_numpy()))
+        c, context = found.column("c").to_numpy(), found.column("context").to_numpy()
+        logs = np.frombuffer(b"".join(found.column("logs").to_pylist()), np.float32).astype(np.float64)
         base = np.log10((c + 0.1) / (total + 0.1 * (kinds + 1)))
         for r in block.to_pylist():
-            ids, training, sizes = np.frombuffer(r["ids"], np.int64), np.frombuffer(r["training"], bool), np.frombuffer(r["sizes"], np.int64)
+            training, sizes = np.frombuffer(r["training"], bool), np.frombuffer(r["sizes"], np.int64)
             numbers, first = np.frombuffer(r["numbers"], np.int32), np.cumsum(sizes) - sizes
-            per_text = lambda x: np.add.reduceat(x[numbers], first)
-            own = per_text(log)
-            out.append(pa.table({"id": ids, "training": training, "n_tokens": sizes, "n_known": per_text((c > 0).astype(np.int64)),
-                                 "base_score": per_text(base), "score": own, "perplexity": 10 ** (-own / sizes)}))
+            own = np.add.reduceat(logs[np.unique(_pairs(numbers, context), return_inverse=True)[1]], first)
+            out.append(pa.table({"id": pa.array(r["ids"], pa.int64()), "training": training, "n_tokens": sizes,
+                                 "n_known": np.add.reduceat((c > 0).astype(np.int64)[numbers], first),
+                                 "base_score": np.add.reduceat(base[numbers], first), "score": own, "perplexity": 10 ** (-own / sizes)}))
         return pa.concat_tables(out)
 
     schema = "id long, training boolean, n_tokens long, n_known long, base_score double, score double, perplexity double"
-    scored = blocks.groupBy("block").cogroup(looked_up.groupBy("block")).applyInArrow(score, schema)
+    scored = blocks.drop("words").groupBy("block").cogroup(looked_up.groupBy("block")).applyInArrow(score, schema)
     return scored.withColumnRenamed("id", id_col).withColumn("train_tokens", F.lit(total).cast("long"))
 
 

@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm.language_model import seat, score_texts, scored_documents
+from tessera.llm.language_model import (RESTAURANTS, _pack, add_up, block_words, frequent_words, learn_words, score_texts, scored_documents, seat,
+                                        word_blocks)
 from tests.llm.helpers import ODD, docs
 
 
@@ -34,3 +35,25 @@ def test_seating_opens_the_expected_number_of_tables():
     many = seat(np.full(4000, 300), np.full(4000, 2.0), 0.0, draw)
     assert many.mean() == pytest.approx(sum(2 / (2 + i) for i in range(300)), rel=0.02)
     assert seat(np.array([0, 1]), np.ones(2), 0.5, draw).tolist() == [0, 1]
+
+
+def test_word_order_changes_the_score(spark):
+    rows = [(i, "a red fox saw a red hen") for i in range(30)] + [(30, "a red fox"), (31, "fox red a"), (None, "a red fox")]
+    for per_copy in (1024, 1):
+        got = {r["doc_id"]: r for r in score_texts(docs(spark, rows).repartition(3), F.coalesce(F.col("doc_id") < 30, F.lit(False)), blocks_per_copy=per_copy).collect()}
+        assert len(got) == 33 and got[30]["train_tokens"] == 240
+        assert got[30]["score"] > got[31]["score"] + 1 and got[30]["base_score"] == pytest.approx(got[31]["base_score"])
+        assert got[None]["score"] == pytest.approx(got[30]["score"])
+
+
+def test_probabilities_sum_to_one_after_every_word(spark):
+    rows = [(i, t, i < 8) for i, t in enumerate(["a b c a b", "b b a", "c", "", "a b b d e", "e a", "d d d d a b", None, "never seen"])]
+    blocks = word_blocks(spark.createDataFrame(rows, "id long, text string, training boolean").coalesce(1))
+    model, pairs = learn_words(add_up(block_words(blocks, frequent_words(blocks), 1), "word", "copy"), 4, 1)
+    batch = model.toArrow().combine_chunks().to_batches()[0]
+    known = np.array([len(n) > 0 for n in batch.column("n").to_pylist()])
+    every = np.tile(np.arange(RESTAURANTS, dtype=np.int16), len(batch))
+    chance, _ = pairs.chances(_pack(every, np.arange(len(batch) + 1) * RESTAURANTS), batch)
+    chance = chance.reshape(len(batch), RESTAURANTS)
+    assert (~known).sum() == 2  # both stand for the one event "unknown"
+    assert chance[known].sum(0) + chance[~known][0] == pytest.approx(np.ones(RESTAURANTS), abs=1e-6)
