@@ -67,13 +67,19 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                 sizes.append(len(words))
                 texts.append(np.fromiter(map(table.__getitem__, words), np.int32, len(words)))
             yield pa.RecordBatch.from_pylist([{"block": block, "ids": [r[0] for r in part], "training": np.array([r[2] for r in part], bool).tobytes(),
-                                               "sizes": np.array(sizes, np.int64).tobytes(), "numbers": np.concatenate(texts).tobytes(),
+                                               "sizes": np.array(sizes, np.int64).tobytes(), "numbers": pa.compress(np.concatenate(texts).tobytes(), "zstd", asbytes=True),
                                                "words": b"\n".join(table)}], schema)
             block += 1
 
     return staged(docs.mapInArrow(number, packed), "word_blocks")
 
 
+def _numbers(row: dict) -> np.ndarray:
+    """The word numbers of a block's texts, one after another."""
+    size = 4 * int(np.frombuffer(row["sizes"], np.int64).sum())
+    return np.frombuffer(pa.decompress(row["numbers"], size, "zstd", asbytes=True), np.int32)
+
+
 def _training_tokens(row: dict) -> np.ndarray:
     return np.repeat(np.frombuffer(row["training"], bool), np.frombuffer(row["sizes"], np.int64))
 
@@ -88,7 +94,7 @@ def frequent_words(blocks: DataFrame) -> dict[bytes, int]:
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
             words = row["words"].split(b"\n")
-            seen = np.bincount(np.frombuffer(row["numbers"], np.int32)[_training_tokens(row)], minlength=len(words))
+            seen = np.bincount(_numbers(row)[_training_tokens(row)], minlength=len(words))
             often = np.flatnonzero(seen * OWN >= max(1, seen.sum()))
             yield pa.RecordBatch.from_arrays([pa.array([words[i] for i in often], pa.binary()), pa.array(seen[often])], ["word", "n"])
 
@@ -127,7 +133,7 @@ def block_words(blocks: DataFrame, frequent: dict[bytes, int], copies: int) -> D
         for row in (r for b in batches for r in b.to_pylist()):
             words = row["words"].split(b"\n")
             context = np.fromiter((own.get(w) or OWN + zlib.crc32(w[-2:]) % SHARED for w in words), np.int16, len(words))
-            pairs, place = np.unique(_pairs(np.frombuffer(row["numbers"], np.int32), context), return_inverse=True)
+            pairs, place = np.unique(_pairs(_numbers(row), context), return_inverse=True)
             n = np.bincount(place[_training_tokens(row)], minlength=len(pairs))
             after, ends = (pairs % RESTAURANTS).astype(np.int16), np.searchsorted(pairs, np.arange(len(words) + 1) * RESTAURANTS)
             copy = np.where(context < OWN, (row["block"] + (row["block"] >> 32)) % copies, 0).astype(np.int32)
@@ -378,7 +384,7 @@ def score_texts(docs: DataFrame, training: Column, text_col: str = "text", id_co
     copies, frequent = blocks.count() // blocks_per_copy + 1, frequent_words(blocks)
     words = block_words(blocks, frequent, copies)
     vocabulary = add_up(words, "word", "copy")
-    vocabulary = staged(add_up(vocabulary, "word") if copies > 1 else vocabulary, "vocabulary")
+    vocabulary = staged(add_up(vocabulary, "word") if copies > 1 else vocabulary, "vocabulary", free_shuffles=True)
     model, pairs = learn_words(vocabulary, sweeps, seed)
     total, kinds = int(pairs.customers.sum()), vocabulary.where(F.length("n") > 0).count()
     if copies > 1:
@@ -400,6 +406,7 @@ def score_texts(docs: DataFrame, training: Column, text_col: str = "text", id_co
 
     asked = words.select("block", "number", "context", "word", "copy", F.col("after").alias("asked"))
     looked_up = asked.join(model, ["word", "copy"]).drop("word", "copy").mapInArrow(answer, "block long, number int, context short, c long, logs binary")
+    looked_up = staged(looked_up, "word_scores", free_shuffles=True)
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         out = []
@@ -409,7 +416,7 @@ def score_texts(docs: DataFrame, training: Column, text_col: str = "text", id_co
         base = np.log10((c + 0.1) / (total + 0.1 * (kinds + 1)))
         for r in block.to_pylist():
             training, sizes = np.frombuffer(r["training"], bool), np.frombuffer(r["sizes"], np.int64)
-            numbers, first = np.frombuffer(r["numbers"], np.int32), np.cumsum(sizes) - sizes
+            numbers, first = _numbers(r), np.cumsum(sizes) - sizes
             own = np.add.reduceat(logs[np.unique(_pairs(numbers, context), return_inverse=True)[1]], first)
             out.append(pa.table({"id": pa.array(r["ids"], pa.int64()), "training": training, "n_tokens": sizes,
                                  "n_known": np.add.reduceat((c > 0).astype(np.int64)[numbers], first),
