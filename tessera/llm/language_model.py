@@ -31,6 +31,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tessera.llm.common import crc_fold, discard, in_bytes, read_corpus, staged, texts_of
 
@@ -312,9 +313,10 @@ def learn_words(vocabulary: DataFrame, sweeps: int, seed: int) -> tuple[DataFram
     pairs, discount = Pairs(sums[:RESTAURANTS], _discount(*sums[-4:-2])), _discount(*sums[-2:])
     total, tables = max(1, int(sums[:RESTAURANTS].sum())), int(sums[-2:].sum())
     letters, draw = Letters(sums[RESTAURANTS:-4]), np.random.default_rng(seed)
-    before, summed = None, np.zeros(RESTAURANTS)
+    before = None
     now = vocabulary.select("*", F.lit(b"").alias("tables_after"), F.lit(-1.0).alias("chance"), F.array().cast("array<double>").alias("chances"))
-    schema = "word binary, after binary, n binary, tables_after binary, chances array<double>, customers long, tables long, spelled double"
+    schema = pa.schema([*((c, pa.binary()) for c in ("word", "after", "n", "tables_after")), ("chances", pa.list_(pa.float64())),
+                        ("customers", pa.int64()), ("tables", pa.int64()), ("spelled", pa.float64())])
     for sweep in range(sweeps):
         # the letter model and one number per restaurant: 16 MB, whatever the corpus
         shared = spark.sparkContext.broadcast((letters.letter, letters.rest, letters.log, STRENGTH + pairs.discount * pairs.tables))
@@ -324,6 +326,7 @@ def learn_words(vocabulary: DataFrame, sweeps: int, seed: int) -> tuple[DataFram
             own = np.random.default_rng([seed, sweep, TaskContext.get().partitionId()])
             letters = Letters.__new__(Letters)
             letters.letter, letters.rest, letters.log, new_after = shared.value
+            opened_after, served = np.zeros(RESTAURANTS, np.int64), np.zeros(len(letters.log), np.int64)
             for batch in batches:
                 if not len(batch):
                     continue
@@ -331,41 +334,39 @@ def learn_words(vocabulary: DataFrame, sweeps: int, seed: int) -> tuple[DataFram
                 n, _ = _unpack(batch.column("n"), np.int64)
                 chance = batch.column("chance").to_numpy() if sweep else np.bincount(row, n, len(batch)) / total
                 opened = seat(n, new_after[after] * chance[row], pairs.discount, own)
+                opened_after += np.bincount(after, opened, RESTAURANTS).astype(np.int64)
                 customers = np.bincount(row, opened, len(batch)).astype(np.int64)
                 cells, first, data = letters.spell(batch.column("word").to_pylist())
                 spelled = np.exp(np.add.reduceat(letters.log[cells] + letters.rest[data], first, dtype=np.float64))
+                tables = seat(customers, new_table * spelled, discount, own)
+                np.add.at(served, cells, np.repeat(tables, np.diff(np.append(first, len(cells)))))
                 if sweep > 1:
                     opened = opened + _unpack(batch.column("tables_after"), np.int32)[0]
                 ends = np.searchsorted(row, np.arange(len(batch) + 1))
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c) for c in ("word", "after", "n")), _pack(opened.astype(np.int32), ends), batch.column("chances"),
-                     pa.array(customers), pa.array(seat(customers, new_table * spelled, discount, own)), pa.array(spelled)],
-                    ["word", "after", "n", "tables_after", "chances", "customers", "tables", "spelled"])
+                     pa.array(customers), pa.array(tables), pa.array(spelled)], schema.names)
+            sums = np.append(opened_after, served)  # one more row, without a word, holds this task's sums
+            at = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_pylist([{"after": at.tobytes(), "n": sums[at].tobytes()}], schema)
 
-        seated = staged(now.mapInArrow(sit, schema), "seating")
+        seated = staged(now.mapInArrow(sit, from_arrow_schema(schema)), "seating")
         if before:
             discard(before)
         before = seated
         customers, tables, spelled = (x or 0 for x in seated.where("customers > 0").agg(F.sum("customers"), F.sum("tables"), F.sum("spelled")).first())
 
-        def serve(batch: pa.RecordBatch, counters: np.ndarray, shared=shared) -> None:
-            letters = Letters.__new__(Letters)
-            letters.letter, letters.rest, letters.log, _ = shared.value
-            cells, first, _ = letters.spell(batch.column("word").to_pylist())
-            times = np.repeat(batch.column("tables").to_numpy(), np.diff(np.append(first, len(cells))))
-            at, place = np.unique(cells, return_inverse=True)
-            counters[RESTAURANTS + at] += np.bincount(place, times, len(at)).astype(np.int64)
-            after, opened = _unpack(batch.column("after"), np.int16)[0], _unpack(batch.column("tables_after"), np.int32)[0]
-            counters[:RESTAURANTS] += np.bincount(after, opened, RESTAURANTS).astype(np.int64)
-
-        served = _sums(seated.where("tables > 0").select("word", "tables", "after", "tables_after"), serve, RESTAURANTS + len(letters.log))
-        pairs.tables = served[:RESTAURANTS] - summed
+        def gather(batch: pa.RecordBatch, counters: np.ndarray) -> None:
+            for at, n in zip(batch.column("after").to_pylist(), batch.column("n").to_pylist()):
+                counters[np.frombuffer(at, np.int64)] += np.frombuffer(n, np.int64)
+
+        served = _sums(seated.where("word IS NULL").select("after", "n"), gather, RESTAURANTS + len(letters.log))
+        pairs.tables = served[:RESTAURANTS]
         letters.sweep(served[RESTAURANTS:], draw)
         new = F.when(F.col("customers") > 0, F.col("spelled")).otherwise(max(1 - spelled, 1e-9))
         chance = (F.col("customers") - discount * F.col("tables") + (STRENGTH + discount * tables) * new) / (customers + STRENGTH)
-        now = seated.select("word", "after", "n", "tables_after", "chances", chance.alias("chance"))
+        now = seated.where("word IS NOT NULL").select("word", "after", "n", "tables_after", "chances", chance.alias("chance"))
         if sweep:  # the first sweep's spellings come from an even model
-            summed = served[:RESTAURANTS]
             pairs.fresh.append((STRENGTH + pairs.discount * pairs.tables) / (pairs.customers + STRENGTH))
             now = now.withColumn("chances", F.concat("chances", F.array("chance")))
     return now.drop("chance"), pairs
