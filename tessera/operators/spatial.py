@@ -1,12 +1,13 @@
 """Distance joins on latitude/longitude columns, as grid equi-joins.
 
-A bare distance predicate between two tables plans as a nested loop. Here both sides
-get a grid cell at least one radius wide (the longitude width is taken at the highest
-latitude present, so it is wide enough everywhere), one side is copied to its 3 x 3
-neighbouring cells (wrapping at the antimeridian), and the join is an equi-join on
-the cell followed by the exact haversine filter. Any pair within the radius shares a
-neighbourhood, so the result is exact; the candidate pairs are a small constant
-multiple of the true pairs.
+A bare distance predicate between two tables plans as a nested loop. Here the globe is cut
+into bands of latitude at least one radius high, and each band into cells wide enough for
+its own latitude and that of its neighbours. One side is copied to the three nearest cells of its
+own band and of the bands above and below (wrapping at the antimeridian), and the join is an
+equi-join on the cell followed by the exact haversine filter. Any pair within the radius
+shares a cell, so the result is exact; the candidate pairs are a small constant multiple
+of the true pairs. A point with a wrong latitude, such as swapped coordinates, widens only
+the cells of its own band.
 
 Points at identical coordinates are pre-aggregated into weighted points before the
 join, so a place holding a large share of all rows does not square the work.
@@ -24,59 +25,46 @@ from tessera.functions.columns import EARTH_RADIUS_M, distance_m
 from tessera.session import shared_dir
 
 
-def cell_size(radius_m: float, max_abs_lat: float) -> tuple[float, float, int]:
-    """(latitude cell, longitude cell, number of longitude cells) in degrees.
-
-    The longitude cell divides 360 exactly so that wrapping keeps every cell full width.
-    """
-    dlat = math.degrees(radius_m / EARTH_RADIUS_M) * 1.000001
-    cos_lat = math.cos(math.radians(min(max_abs_lat, 89.999)))
-    dlon_min = dlat / max(cos_lat, 1e-9)
-    n_lon = max(1, int(360.0 // dlon_min)) if dlon_min < 120.0 else 1
-    return dlat, 360.0 / n_lon, n_lon
+def band_height(radius_m: float) -> float:
+    """Height in degrees of a band of latitude for searches within ``radius_m``."""
+    return math.degrees(radius_m / EARTH_RADIUS_M) * 1.000001
 
 
-def max_abs_latitude(*frames: tuple[DataFrame, str]) -> float:
-    """Highest |latitude| present on any side (one small aggregation per side)."""
-    best = 0.0
-    for df, lat in frames:
-        row = df.agg(F.max(F.abs(F.col(lat))).alias("m")).first()
-        if row and row["m"] is not None:
-            best = max(best, float(row["m"]))
-    return best
+def band(lat: str, height: float) -> Column:
+    return F.floor((F.col(lat) + F.lit(90.0)) / F.lit(height)).cast("long")
 
 
-def with_cell(df: DataFrame, lat: str, lon: str, dlat: float, dlon: float, n_lon: int) -> DataFrame:
-    return (df.withColumn("_cy", F.floor((F.col(lat) + F.lit(90.0)) / F.lit(dlat)).cast("long"))
-            .withColumn("_cx", F.pmod(F.floor((F.col(lon) + F.lit(180.0)) / F.lit(dlon)), F.lit(n_lon)).cast("long")))
+def cells_in_band(number: Column, radius_m: float, height: float) -> Column:
+    """How many equal cells of longitude band ``number`` has: each spans the longitudes that two
+    points within the radius can lie apart there or one band on. 1 if that leaves fewer than 3."""
+    highest = F.greatest(F.abs((number - 1) * height - 90.0), F.abs((number + 2) * height - 90.0))
+    narrowest = F.cos(F.radians(F.least(highest, F.lit(90.0))))
+    half = math.sin(min(radius_m / EARTH_RADIUS_M, math.pi) / 2)
+    width = F.degrees(2 * F.asin(F.least(F.lit(1.0), F.lit(half) / F.greatest(narrowest, F.lit(1e-12))))) * 1.000001
+    cells = F.floor(F.lit(360.0) / width)
+    return F.when(cells >= 3, cells).otherwise(1).cast("long")
 
 
-def neighbour_cells(df: DataFrame, n_lon: int) -> DataFrame:
-    """Each row once per cell of its 3 x 3 neighbourhood (all longitude cells if fewer than 3)."""
-    if n_lon >= 3:
-        xs = [F.pmod(F.col("_cx") + F.lit(d), F.lit(n_lon)) for d in (-1, 0, 1)]
-    else:
-        xs = [F.lit(b) for b in range(n_lon)]
-    cells = F.array(*[F.struct((F.col("_cy") + F.lit(dy)).cast("long").alias("cy"), x.cast("long").alias("cx"))
-                      for dy in (-1, 0, 1) for x in xs])
-    return (df.withColumn("_c", F.explode(cells))
-            .withColumn("_cy", F.col("_c.cy")).withColumn("_cx", F.col("_c.cx")).drop("_c"))
+def cell_in_band(lon: str, cells: Column, shift: int = 0) -> Column:
+    """The cell of a longitude among ``cells`` of its band, or one ``shift`` cells further on."""
+    return F.pmod(F.floor((F.col(lon) + F.lit(180.0)) * cells / F.lit(360.0)).cast("long") + shift, cells)
 
 
 def pairs_within(left: DataFrame, right: DataFrame, radius_m: float, left_lat: str = "lat", left_lon: str = "lon",
-                 right_lat: str = "r_lat", right_lon: str = "r_lon", max_abs_lat: float | None = None) -> DataFrame:
+                 right_lat: str = "r_lat", right_lon: str = "r_lon") -> DataFrame:
     """All (left row, right row) pairs at most ``radius_m`` apart, with ``distance_m``.
 
     Rows without coordinates never pair. Column names of the two sides must differ.
     """
     left = left.where(F.col(left_lat).isNotNull() & F.col(left_lon).isNotNull())
     right = right.where(F.col(right_lat).isNotNull() & F.col(right_lon).isNotNull())
-    if max_abs_lat is None:
-        max_abs_lat = max_abs_latitude((left, left_lat), (right, right_lat))
-    dlat, dlon, n_lon = cell_size(radius_m, max_abs_lat)
-    lc = with_cell(left, left_lat, left_lon, dlat, dlon, n_lon)
-    rc = neighbour_cells(with_cell(right, right_lat, right_lon, dlat, dlon, n_lon), n_lon)
-    joined = lc.join(rc, ["_cy", "_cx"], "inner").drop("_cy", "_cx")
+    height = band_height(radius_m)
+    lc = (left.withColumn("_band", band(left_lat, height)).withColumn("_cells", cells_in_band(F.col("_band"), radius_m, height))
+          .withColumn("_cell", cell_in_band(left_lon, F.col("_cells"))).drop("_cells"))
+    near = F.explode(F.array_distinct(F.array(*[cell_in_band(right_lon, F.col("_cells"), d) for d in (-1, 0, 1)])))
+    rc = (right.withColumn("_band", F.explode(F.array(*[band(right_lat, height) + d for d in (-1, 0, 1)])))
+          .withColumn("_cells", cells_in_band(F.col("_band"), radius_m, height)).withColumn("_cell", near).drop("_cells"))
+    joined = lc.join(rc, ["_band", "_cell"], "inner").drop("_band", "_cell")
     d = distance_m(F.col(left_lat), F.col(left_lon), F.col(right_lat), F.col(right_lon))
     return joined.withColumn("distance_m", d).where(F.col("distance_m") <= F.lit(radius_m))
 
@@ -103,12 +91,11 @@ def nearest(left: DataFrame, right: DataFrame, key: str, order: Sequence[str], s
     right = right.where(F.col(right_lat).isNotNull() & F.col(right_lon).isNotNull())
     if right.isEmpty():
         return spark.createDataFrame([], _nearest_schema(left, right, key, order))
-    max_lat = max_abs_latitude((todo, left_lat), (right, right_lat))
     found = []
     radius = start_radius_m
     while True:
         best = F.min(F.struct(F.col("distance_m"), *[F.col(o) for o in order])).alias("_b")
-        hits = (pairs_within(todo, right, radius, left_lat, left_lon, right_lat, right_lon, max_lat)
+        hits = (pairs_within(todo, right, radius, left_lat, left_lon, right_lat, right_lon)
                 .groupBy(key).agg(best)
                 .select(key, F.col("_b.distance_m").alias("distance_m"), *[F.col(f"_b.{o}").alias(o) for o in order])
                 .checkpoint())

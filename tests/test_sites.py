@@ -75,3 +75,26 @@ def test_grid_join_equals_brute_force_near_antimeridian(spark):
                                   "lat double, lon double")
     got = {r["id"]: r["count"] for r in count_within(left, weighted_points(right, "lat", "lon"), ["id"], 500.0).collect()}
     assert got == {1: 2, 2: 2, 3: 1, 4: None}
+
+
+def test_distance_join_equals_brute_force_with_swapped_coordinates(spark):
+    from tessera.functions.columns import distance_m
+    from tessera.operators.spatial import pairs_within
+    # made-up places: a dense town, points near a pole and the antimeridian, and one with latitude and longitude swapped
+    town = [(24.9 + i * 0.013 % 0.2, 121.4 + i * 0.017 % 0.2) for i in range(150)]
+    odd = [(89.99, 10.0), (89.995, -170.0), (-89.99, 0.0), (75.0, 179.99), (75.0, -179.98), (121.5, 25.0), (0.0, 180.0), (0.0, -180.0)]
+    left = spark.createDataFrame([(i, *p) for i, p in enumerate(town + odd)], "id int, lat double, lon double")
+    right = left.toDF("r_id", "r_lat", "r_lon")
+    every = left.crossJoin(right).withColumn("m", distance_m(*map(F.col, ("lat", "lon", "r_lat", "r_lon")))).select("id", "r_id", "m").toPandas()
+    for radius in (400.0, 2_500.0, 900_000.0, 15_000_000.0):
+        got = sorted((r["id"], r["r_id"]) for r in pairs_within(left, right, radius).select("id", "r_id").collect())
+        near = every[every["m"] <= radius]
+        assert got == sorted(zip(near["id"], near["r_id"]))
+
+
+def test_one_wrong_latitude_does_not_widen_other_cells(spark):
+    from tessera.operators.spatial import band, band_height, cells_in_band
+    points = spark.createDataFrame([(25.0,), (89.9999,)], "lat double")
+    height = band_height(500.0)
+    cells = [r[0] for r in points.select(cells_in_band(band("lat", height), 500.0, height)).collect()]
+    assert cells[0] > 70_000 and cells[1] == 1
