@@ -48,7 +48,7 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, text_col: str = "t
             yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
 
     # texts stream past a hash table of ids, so they are shuffled once and never sorted
-    misses = texts.join(missing.hint("shuffle_hash"), (F.col("id") == F.col("_id")) & (F.col("digest") == F.col("_digest")))
+    misses = texts.join(missing.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")))
     added = scratch_path(spark, "token_run").rsplit("/", 1)[-1]
     misses.select("digest", "text").mapInArrow(count, CACHE).write.parquet(f"{cache}/{added}")
     fresh = spark.read.schema(CACHE).parquet(f"{cache}/{added}").distinct()

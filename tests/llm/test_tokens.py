@@ -33,6 +33,8 @@ def test_counts_are_stored_once_and_found_again(spark, tmp_path):
     stored = spark.read.option("recursiveFileLookup", "true").parquet(cache)
     assert stored.count() == stored.select("digest").distinct().count() == len({r[1] or "" for r in ODD})
     assert token_counts(table.limit(0), path, cache).count() == 0
+    nameless = token_counts(docs(spark, [(None, "only here"), (None, "only here"), (None, "one"), (3, "one")]), path, cache).collect()
+    assert [r["n_bytes"] for r in nameless if r["doc_id"] is None] in ([9, 9, 3], [9, 3, 9], [3, 9, 9]) and len(nameless) == 4
 
 
 def test_packing_keeps_every_token_and_fills_sequences(spark):
