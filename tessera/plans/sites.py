@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,20 +99,37 @@ def competitor_counts(table: DataFrame, radius_m: float = RADIUS_M) -> DataFrame
 
 
 def competitors_at_opening(table: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
-    """Competitor counts of neighbours already open, and not yet closed, on each opening date."""
+    """Competitor counts of neighbours already open, and not yet closed, on each opening date.
+
+    Openings and closings around each place are added up per day, and a running sum over the days gives
+    how many stores were open on each. So stores at one place are never paired with one another: the
+    longest running sum has one row for each day on which something opened or closed.
+    A store without an opening date or a company has no competitors; one that closed by its opening day never counts.
+    """
+    place = ["lat", "lon"]
     stores = table.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        "store_id", "lat", "lon", "company", "opened_on", "closed_on")
-    points = weighted_points(stores, "lat", "lon", ["company", "opened_on", "closed_on"])
-    open_then = (F.col("r_opened_on") <= F.col("opened_on")) & (
-        F.col("r_closed_on").isNull() | (F.col("r_closed_on") > F.col("opened_on")))
-    same = F.col("r_company") == F.col("company")
-    counts = (count_within(stores, points, ["store_id"], radius_m,
-                           extra=[("own", open_then & same), ("rival", open_then & ~same)])
-              .join(stores.select("store_id", "opened_on", "closed_on"), "store_id", "inner"))
-    self_open = F.col("opened_on").isNotNull() & (
-        F.col("closed_on").isNull() | (F.col("closed_on") > F.col("opened_on")))
-    return counts.select("store_id", (F.col("own") - F.when(self_open, 1).otherwise(0)).alias("own_at_opening"),
-                         F.col("rival").alias("rival_at_opening"))
+        "store_id", *place, "company", "opened_on", "closed_on")
+    was_open = F.col("opened_on").isNotNull() & (F.col("closed_on").isNull() | (F.col("closed_on") > F.col("opened_on")))
+    counted = stores.where(was_open & F.col("company").isNotNull())
+    change = F.explode(F.array(F.struct(F.col("opened_on").alias("day"), F.lit(1).alias("n")),
+                               F.struct(F.col("closed_on").alias("day"), F.lit(-1).alias("n"))))
+    changes = (counted.select("lat", "lon", "company", change.alias("c")).where("c.day IS NOT NULL")
+               .groupBy(F.col("lat").alias("r_lat"), F.col("lon").alias("r_lon"), "company", F.col("c.day").alias("day")).agg(F.sum("c.n").alias("n")))
+    places = stores.select(*place).distinct()
+    near = pairs_within(places, places.toDF("r_lat", "r_lon"), radius_m).drop("distance_m")
+    asked = stores.where("opened_on IS NOT NULL AND company IS NOT NULL").select(*place, "company", F.col("opened_on").alias("day"), F.lit(0).alias("n"))
+    around = near.join(changes, ["r_lat", "r_lon"]).select(*place, "company", "day", "n").unionByName(asked)
+    by_company = around.groupBy(*place, "company", "day").agg(F.sum("n").alias("n"))
+
+    def running(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return df.select(*keys, F.col("day").alias("opened_on"), F.sum("n").over(Window.partitionBy(*keys).orderBy("day")).alias(name))
+
+    own = running(by_company, [*place, "company"], "_own")
+    everyone = running(by_company.groupBy(*place, "day").agg(F.sum("n").alias("n")), place, "_all")
+    counts = stores.join(own, [*place, "company", "opened_on"], "left").join(everyone, [*place, "opened_on"], "left")
+    itself = F.when(was_open, 1).otherwise(0)
+    return counts.select("store_id", F.coalesce(F.col("_own") - itself, F.lit(0)).cast("long").alias("own_at_opening"),
+                         F.coalesce(F.col("_all") - F.col("_own"), F.lit(0)).cast("long").alias("rival_at_opening"))
 
 
 def locate_stores(table: DataFrame, villages: DataFrame) -> DataFrame:

@@ -1,3 +1,6 @@
+import random
+from datetime import date, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +101,19 @@ def test_one_wrong_latitude_does_not_widen_other_cells(spark):
     height = band_height(500.0)
     cells = [r[0] for r in points.select(cells_in_band(band("lat", height), 500.0, height)).collect()]
     assert cells[0] > 70_000 and cells[1] == 1
+
+
+def test_competitors_at_opening_equal_brute_force_at_one_crowded_place(spark):
+    draw = random.Random(3)
+    day = lambda: draw.choice([None, *(date(2020, 1, 1) + timedelta(d) for d in range(12))])
+    # made-up stores: half of them at one place, some closed by the day they opened
+    rows = [(i, *((25.0, 121.5) if i % 2 else (25.0 + draw.randint(0, 9) * 0.002, 121.5)), draw.choice(["a", "a", "b", "c", None]), day(), day())
+            for i in range(240)] + [(900, None, 121.5, "a", date(2020, 1, 5), None)]
+    table = spark.createDataFrame(rows, "store_id int, lat double, lon double, company string, opened_on date, closed_on date")
+    got = {r["store_id"]: (r["own_at_opening"], r["rival_at_opening"]) for r in sites.competitors_at_opening(table).collect()}
+    want = {}
+    for i, lat, _, company, opened, _ in rows[:-1]:
+        near = [c for j, y, _, c, o, shut in rows[:-1] if j != i and abs(y - lat) < 0.0045 and None not in (c, o, opened, company)
+                and o <= opened and (shut is None or shut > opened)]
+        want[i] = (near.count(company), len(near) - near.count(company))
+    assert got == want
