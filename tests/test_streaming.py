@@ -46,3 +46,12 @@ def test_streams_resume_and_stay_exact_over_many_batches(spark, sf0001):
     assert_frames_match(again, duck(sf0001, stream.DAILY_FUNNEL_SQL), ["event_date"])
     engagement = spark_pandas(stream.stream_visitor_engagement_job(spark, str(data)))
     assert_frames_match(engagement, duck(sf0001, stream.VISITOR_ENGAGEMENT_SQL), ["user_pseudo_id"])
+
+
+def test_many_small_files_share_a_batch(spark, sf0001):
+    data = Path(tempfile.mkdtemp(prefix="tessera-stream-")) / "events"
+    _split_into_files(sf0001, data, 6)
+    daily, _ = stream.start_daily_funnel(spark, str(data))
+    for query in [daily]:
+        query.awaitTermination()
+        assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
