@@ -52,6 +52,8 @@ def test_many_small_files_share_a_batch(spark, sf0001):
     data = Path(tempfile.mkdtemp(prefix="tessera-stream-")) / "events"
     _split_into_files(sf0001, data, 6)
     daily, _ = stream.start_daily_funnel(spark, str(data))
-    for query in [daily]:
+    queries, home = stream.start_visitor_engagement(spark, str(data))
+    for query in [daily, *queries]:
         query.awaitTermination()
         assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
+    assert_frames_match(spark_pandas(stream.visitor_engagement_result(spark, home)), duck(sf0001, stream.VISITOR_ENGAGEMENT_SQL), ["user_pseudo_id"])
