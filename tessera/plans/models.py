@@ -8,8 +8,9 @@ under a name and an alias in the catalog and reloaded from there for scoring.
 
 Scale: fitting is distributed by MLlib (tree statistics are aggregated per
 partition, then merged); the preprocessing is fitted once and the prepared rows
-are persisted for the tuning trials, which run two at a time as concurrent Spark
-jobs. Scoring is a narrow ``transform`` plus ``vector_to_array``, with no shuffle.
+are persisted for the tuning trials, which run side by side as concurrent Spark
+jobs. Growing trees takes thousands of short jobs, one per level, so rows are kept in no
+more partitions than give each task some work. Scoring is a narrow ``transform`` plus ``vector_to_array``, with no shuffle.
 """
 
 from __future__ import annotations
@@ -47,6 +48,7 @@ CART_MODEL = "cart_propensity"
 PURCHASE_MODEL = "purchase_propensity"
 ALIAS = "xgb"
 SEED = 20201101
+ROWS_PER_TASK = 50_000
 
 TRIAL_SCHEMA = T.StructType([
     T.StructField("trial", T.IntegerType()),
@@ -166,8 +168,13 @@ def trial_space(trials: int = 20, seed: int = SEED) -> list[tuple[float, int, in
     return [(round(float(a), 6), int(b), int(c)) for a, b, c in zip(lr, depth, child)]
 
 
+def in_few_partitions(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Persisted ``rows`` in as many partitions as hold ``rows_per_task`` each, or in those they have if these are fewer."""
+    return rows.coalesce(max(1, math.ceil(rows.count() / rows_per_task)))
+
+
 def tune_boosted(train: DataFrame, evalset: DataFrame, space: Sequence[tuple[float, int, int]],
-                 parallel: int = 2, max_iter: int = 30) -> tuple[int, list]:
+                 parallel: int = 8, max_iter: int = 30) -> tuple[int, list]:
     """Fit one boosted model per trial on ``train``; AUC on ``evalset``; best index."""
 
     def fit(i_params):
@@ -196,7 +203,7 @@ def train_cart_model(spark: SparkSession, cart_table: DataFrame, name: str, tria
         "features", "cart_label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         space = trial_space(trials)
-        best, results = tune_boosted(prepared_train, prepared_eval, space)
+        best, results = tune_boosted(in_few_partitions(prepared_train), in_few_partitions(prepared_eval), space)
     finally:
         prepared_train.unpersist()
         prepared_eval.unpersist()

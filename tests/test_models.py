@@ -79,3 +79,11 @@ def test_cart_attributions_rank_every_input(spark, sf001, cart_holdout):
     ranked = models.cart_feature_attributions_job(spark, sf001).toPandas()
     assert set(ranked.feature) == set(models.SCALED + models.CATEGORIES + models.FLAGS)
     assert sorted(ranked["rank"]) == list(range(1, len(ranked) + 1))
+
+
+def test_trials_run_on_few_full_partitions(spark):
+    rows = spark.range(0, 1000, 1, 8)
+    assert models.in_few_partitions(rows).rdd.getNumPartitions() == 1
+    split = models.in_few_partitions(rows, 400)
+    assert split.rdd.getNumPartitions() == 3 and split.count() == 1000
+    assert models.in_few_partitions(rows, 10).rdd.getNumPartitions() == 8
