@@ -34,32 +34,36 @@ def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return unbundled(labelled.where("lang_pred != 'und' and score >= 0.5"), docs)
 
 
-def without_copied_lines(docs: DataFrame) -> DataFrame:
+def without_copied_lines(docs: DataFrame, leaving: str | None = None) -> DataFrame:
     """Delete later copies of lines. A document goes as a whole if nothing is left or nearly all of it came from one other.
 
+    Documents whose column ``leaving`` is true come last, and go as soon as they lose a line.
     Adds ``others``, with the columns besides id and text, and ``lines_removed``.
     """
-    left = delete_repeated_lines(bundled(docs), long_line=LONG_LINE)
-    kept = left.where((F.col("lines_removed") == 0) | ((F.col("lines_removed") < F.col("n_lines")) & (F.col("copied_share") < 0.8)))
+    leaves = F.col("others")[leaving] if leaving else F.lit(False)
+    left = delete_repeated_lines(bundled(docs), long_line=LONG_LINE, last=leaves)
+    kept = left.where((F.col("lines_removed") == 0) | (~leaves & (F.col("lines_removed") < F.col("n_lines")) & (F.col("copied_share") < 0.8)))
     size = F.when(F.col("lines_removed") > 0, F.length("text").cast("long")).otherwise(F.col("others.n_chars"))
     return kept.withColumn("others", F.col("others").withField("n_chars", size))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete copied lines among the documents that later stages keep.
+    """Delete copied lines among all documents, and keep the first copy where later stages keep it.
 
     Were the first copy of a passage in a document that goes later, no copy would be left. So
-    documents with a benchmark item, and near duplicates of an earlier document, neither lose
-    lines here nor count as an original; the later stages drop them. A near duplicate goes at
-    once if the document it repeats lost lines, as the two would no longer be alike.
+    documents with a benchmark item, and near duplicates of an earlier document, come last here.
+    Those that lose lines go at once, as what is left might no longer show why they should. So
+    does a near duplicate if the document it repeats lost lines: the two would no longer be alike.
     """
     leaked = staged(contaminated(docs, read_corpus(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "leaked")
     clean = docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
     copies = staged(near_duplicates(clean).where("doc_id != component_id").select("doc_id", "component_id").distinct(), "near_copies")
-    kept = without_copied_lines(clean.join(copies, "doc_id", "left_anti").select(docs.columns))
+    leaving = leaked.unionByName(copies.select("doc_id")).distinct().withColumn("_leaving", F.lit(True))
+    marked = docs.join(leaving, "doc_id", "left").select(*docs.columns, F.coalesce("_leaving", F.lit(False)).alias("_leaving"))
+    kept = without_copied_lines(marked, "_leaving")
     unchanged = kept.where("lines_removed = 0").select(F.col("doc_id").alias("component_id"))
-    waiting = leaked.unionByName(copies.join(unchanged, "component_id", "left_semi").select("doc_id"))
-    return unbundled(kept, docs).unionByName(docs.join(waiting, "doc_id", "left_semi").select(docs.columns))
+    alone = copies.join(unchanged, "component_id", "left_anti").select("doc_id")
+    return unbundled(kept, docs).join(alone, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -70,21 +70,23 @@ def _is_long(line: Column, words: int) -> Column:
 
 
 def delete_repeated_lines(docs: DataFrame, min_lines: int = 2, text_col: str = "text", id_col: str = "doc_id",
-                          long_line: int | None = None) -> DataFrame:
+                          long_line: int | None = None, last: Column | None = None) -> DataFrame:
     """``docs`` without later copies of runs of ``min_lines`` lines or more, and of single lines of ``long_line`` words or more.
 
     Adds ``n_lines`` (non-blank), ``lines_removed``, ``copied_share``, the largest share of the
     characters that was copied from one other document, and ``copied_runs``: first line, number
     of lines and the place of the original. Columns of these names are replaced.
+
+    Documents for which ``last`` is true come after all others, so none of their lines is the original of another's.
     """
     kept = docs.drop(*COPIES.names)
     # written once: another scan could be split, and so numbered, in another way
     texts = staged(kept.withColumn("_row", F.monotonically_increasing_id()), "numbered_texts")
     split = F.filter(F.transform(F.split(text_col, "\n"), lambda x: F.trim(F.regexp_replace(x, r"(?U)^\s+|\s+$", ""))), lambda x: x != "")
     key = lambda x: F.struct(F.unhex(F.md5(x)).alias("key"), (_is_long(x, long_line) if long_line else F.lit(False)).alias("long"))
-    rows = texts.select("_row", F.col(id_col).alias("_id"), F.transform(split, key).alias("keys")).where(F.size("keys") > 0)
+    rows = texts.select("_row", F.col(id_col).alias("_id"), (F.lit(False) if last is None else last).alias("_last"), F.transform(split, key).alias("keys")).where(F.size("keys") > 0)
     rows = staged(rows, "line_keys")
-    begin = running_total(rows.select("_id", "_row", F.lit(1).alias("one")), ["_id", "_row"], "one", "number").select("_row", F.shiftleft("number", 32).alias("begin"))
+    begin = running_total(rows.select("_last", "_id", "_row", F.lit(1).alias("one")), ["_last", "_id", "_row"], "one", "number").select("_row", F.shiftleft("number", 32).alias("begin"))
     begin = staged(begin, "line_begin")
     lines = rows.join(begin, "_row").select("begin", F.posexplode("keys").alias("at", "line")).select((F.col("begin") + F.col("at")).alias("place"), "line.*")
     runs = repeated_runs(lines, min_lines)

@@ -48,3 +48,14 @@ def test_clean_text_survives_the_documents_that_go(spark, tmp_path):
     assert set(got) == {r[0] for r in rows} - {1, 5}
     assert sum(passage in r["text"] for r in got.values()) == 1 and passage in got[2]["text"]
     assert all((r["begin"], r["_row"], r["score"], r["n_lines"], r["lang_pred"]) == (1, 2, 3, 4, "x") for r in got.values())
+
+
+def test_documents_that_go_later_lose_their_copied_lines_too(spark, tmp_path):
+    draw = random.Random(5)
+    text = lambda lines, words=14: "\n".join(" ".join("".join(draw.choices(["the", "an", "er", "ing", "ly", "st"], k=3)) for _ in range(words)) for _ in range(lines))
+    item, other, passage = text(1, 30), text(1, 30), text(1, 60)
+    rows = [(1, f"{text(5)}\n{item}\n{passage}"), (2, f"{text(5)}\n{passage}"), (3, f"{text(5)}\n{other}"), *((10 + i, text(6)) for i in range(9))]
+    spark.createDataFrame([(1, item), (2, other)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    table = docs(spark, [(*r, "en", "a", 0) for r in rows])
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.without_repeated_lines(spark, table, str(tmp_path)).collect()}
+    assert got == {i: t for i, t in rows if i != 1}  # 1 repeats a passage of 2, which stays; 3 is left to the benchmark stage
