@@ -57,3 +57,17 @@ def test_many_small_files_share_a_batch(spark, sf0001):
         query.awaitTermination()
         assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
     assert_frames_match(spark_pandas(stream.visitor_engagement_result(spark, home)), duck(sf0001, stream.VISITOR_ENGAGEMENT_SQL), ["user_pseudo_id"])
+
+
+def test_visitor_engagement_reads_events_once_and_survives_a_replayed_batch(spark, sf0001):
+    data = Path(tempfile.mkdtemp(prefix="tessera-stream-")) / "events"
+    _split_into_files(sf0001, data, 3)
+    queries, home = stream.start_visitor_engagement(spark, str(data), batch_bytes=1)
+    for query in queries:
+        query.awaitTermination()
+    batches = [p for query in queries for p in query.recentProgress if p["numInputRows"]]
+    files = len(list((data / "web_events.parquet").glob("*.parquet")))
+    assert len(batches) == files
+    log = f"{home}/session_parts/output"
+    spark.read.parquet(log).where("_batch = 1").write.mode("append").parquet(log)
+    assert_frames_match(spark_pandas(stream.visitor_engagement_result(spark, home)), duck(sf0001, stream.VISITOR_ENGAGEMENT_SQL), ["user_pseudo_id"])
