@@ -10,7 +10,7 @@ Scale: fitting is distributed by MLlib (tree statistics are aggregated per
 partition, then merged); the preprocessing is fitted once and the prepared rows
 are persisted for the tuning trials, which run side by side as concurrent Spark
 jobs. Growing trees takes thousands of short jobs, one per level, so rows are kept in no
-more partitions than give each task some work. Scoring is a narrow ``transform`` plus ``vector_to_array``, with no shuffle.
+more partitions than give each task some work and each core a task. Scoring is a narrow ``transform`` plus ``vector_to_array``, with no shuffle.
 """
 
 from __future__ import annotations
@@ -49,6 +49,7 @@ PURCHASE_MODEL = "purchase_propensity"
 ALIAS = "xgb"
 SEED = 20201101
 ROWS_PER_TASK = 50_000
+MOST_ROWS_PER_TASK = 1_000_000
 
 TRIAL_SCHEMA = T.StructType([
     T.StructField("trial", T.IntegerType()),
@@ -168,9 +169,14 @@ def trial_space(trials: int = 20, seed: int = SEED) -> list[tuple[float, int, in
     return [(round(float(a), 6), int(b), int(c)) for a, b, c in zip(lr, depth, child)]
 
 
-def in_few_partitions(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Persisted ``rows`` in as many partitions as hold ``rows_per_task`` each, or in those they have if these are fewer."""
-    return rows.coalesce(max(1, math.ceil(rows.count() / rows_per_task)))
+def in_few_partitions(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK, most_rows: int = MOST_ROWS_PER_TASK) -> DataFrame:
+    """Persisted ``rows`` in as many partitions as hold ``rows_per_task`` each, or in those they have if these are fewer.
+
+    More partitions than cores only add tasks, each with a result for the driver, so beyond that
+    partitions grow, up to ``most_rows``.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(1, math.ceil(count / most_rows), min(cores, math.ceil(count / rows_per_task))))
 
 
 def tune_boosted(train: DataFrame, evalset: DataFrame, space: Sequence[tuple[float, int, int]],

@@ -87,3 +87,10 @@ def test_trials_run_on_few_full_partitions(spark):
     split = models.in_few_partitions(rows, 400)
     assert split.rdd.getNumPartitions() == 3 and split.count() == 1000
     assert models.in_few_partitions(rows, 10).rdd.getNumPartitions() == 8
+
+
+def test_tuning_rows_take_no_more_partitions_than_cores(spark):
+    rows = spark.range(0, 1000, numPartitions=40)
+    cores = spark.sparkContext.defaultParallelism
+    assert models.in_few_partitions(rows, 10).rdd.getNumPartitions() == cores
+    assert models.in_few_partitions(rows, 10, most_rows=50).rdd.getNumPartitions() == max(cores, 20)
