@@ -62,6 +62,11 @@ def test_cart_and_purchase_features(market):
     assert set(purchase) == {"a"} and {k: purchase["a"][k] for k in expected} == expected
 
 
+def test_all_behaviour_is_read_from_kept_events_that_are_stored_once(market):
+    files = funnel.stage_frames(market, funnel.PURCHASE_TARGETS).behaviour.inputFiles()
+    assert files and len({f.rsplit("/", 1)[0] for f in files}) == 1
+
+
 def test_training_set_leaves_the_holdout_out(market):
     cart = funnel.cart_features(market, funnel.visitor_identity(market)).drop("data_split_label")
     for split, part in (("TRAIN", "TRAIN"), ("VALIDATION", "EVAL"), ("TEST_HOLDOUT", None)):
