@@ -134,8 +134,10 @@ def block_words(blocks: DataFrame, frequent: dict[bytes, int], copies: int) -> D
         for row in (r for b in batches for r in b.to_pylist()):
             words = row["words"].split(b"\n")
             context = np.fromiter((own.get(w) or OWN + zlib.crc32(w[-2:]) % SHARED for w in words), np.int16, len(words))
-            pairs, place = np.unique(_pairs(_numbers(row), context), return_inverse=True)
-            n = np.bincount(place[_training_tokens(row)], minlength=len(pairs))
+            # sorting plain numbers takes a fraction of the time of sorting their places
+            tokens = np.sort(_pairs(_numbers(row), context) * 2 + _training_tokens(row))
+            first = np.flatnonzero(np.diff(tokens >> 1, prepend=-1))
+            pairs, n = tokens[first] >> 1, np.add.reduceat(tokens & 1, first)
             after, ends = (pairs % RESTAURANTS).astype(np.int16), np.searchsorted(pairs, np.arange(len(words) + 1) * RESTAURANTS)
             copy = np.where(context < OWN, (row["block"] + (row["block"] >> 32)) % copies, 0).astype(np.int32)
             for at in range(0, len(words), 50_000):
