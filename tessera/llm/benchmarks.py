@@ -70,6 +70,15 @@ def _passages(text: np.ndarray, at: np.ndarray, terms: np.ndarray) -> tuple[np.n
     return first, terms, key[first] >> 32, key[first] & 0xFFFFFFFF
 
 
+def _groups(first: np.ndarray, n_terms: int, most: int = 1 << 14) -> Iterator[tuple[int, int]]:
+    """Passages (from, to) in groups of at most ``most`` terms, or a longer one alone: every term takes a row of floats in memory."""
+    ends, at = np.append(first, n_terms), 0
+    while at < len(first):
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + most, "right")) - 1)
+        yield at, to
+        at = to
+
+
 def _sum(rows: DataFrame) -> np.ndarray:
     """The sum of equally long float arrays, halving their number many times over on the executors."""
 
@@ -164,16 +173,17 @@ def find_items(docs: DataFrame, items: list[tuple[int, str]], n_docs: int, cosin
     start = np.random.default_rng(0).normal(size=(len(vocabulary), rank)).astype(np.float32)
 
     def sketch(lists: list[np.ndarray], total: np.ndarray) -> None:
-        first, terms, *_ = _passages(*_entries(lists, term_of))
-        if not len(first):
-            return
-        w = weight[terms]
-        size = np.diff(np.append(first, len(terms)))
-        scale = np.repeat(np.add.reduceat(w * w, first), size)
-        seen_from = np.repeat(np.add.reduceat(start[terms] * w[:, None], first), size, 0) * (w / scale)[:, None]
-        order = np.argsort(terms, kind="stable")
-        begin = np.flatnonzero(np.diff(terms[order], prepend=-1))
-        total.reshape(len(vocabulary), rank)[terms[order][begin]] += np.add.reduceat(seen_from[order], begin)
+        places, every, *_ = _passages(*_entries(lists, term_of))
+        for at, to in _groups(places, len(every)):
+            end = places[to] if to < len(places) else len(every)
+            first, terms = places[at:to] - places[at], every[places[at]:end]
+            w = weight[terms]
+            size = np.diff(np.append(first, len(terms)))
+            scale = np.repeat(np.add.reduceat(w * w, first), size)
+            seen_from = np.repeat(np.add.reduceat(start[terms] * w[:, None], first), size, 0) * (w / scale)[:, None]
+            order = np.argsort(terms, kind="stable")
+            begin = np.flatnonzero(np.diff(terms[order], prepend=-1))
+            total.reshape(len(vocabulary), rank)[terms[order][begin]] += np.add.reduceat(seen_from[order], begin)
 
     corpus = _per_task(coded, dtype, start.size, sketch).reshape(start.shape)
     own = known.T @ (known @ start)
@@ -190,8 +200,8 @@ def find_items(docs: DataFrame, items: list[tuple[int, str]], n_docs: int, cosin
             for rows, lists in _parts(batch, dtype):
                 first, terms, text, number = _passages(*_entries(lists, term_of))
                 best: dict[tuple[int, int], tuple] = {}
-                for at in range(0, len(first), 20_000):
-                    own, last = first[at:at + 20_000], first[at + 20_000] if at + 20_000 < len(first) else len(terms)
+                for at, to in _groups(first, len(terms)):
+                    own, last = first[at:to], first[to] if to < len(first) else len(terms)
                     places = np.add.reduceat(project[terms[own[0]:last]], own - own[0])
                     near = (places @ latent.T) / np.linalg.norm(places, axis=1, keepdims=True).clip(1e-9)
                     for p, i in np.argwhere(near >= cosine):

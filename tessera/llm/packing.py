@@ -36,13 +36,14 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, text_col: str
     """Stored token ids of every row, the end token included."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        e = encoder(tokenizer)
         for batch in batches:
-            e = encoder(tokenizer)
             end = np.asarray([end_id], e.dtype).tobytes()
             ids = [x + end for x in e.encode(texts_of(batch.column("text")))]
             sizes = pa.array([len(x) // e.dtype.itemsize for x in ids], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("id"), batch.column("source"), sizes,
                                               pa.array(ids, pa.binary())], ["row", "id", "source", "doc_tokens", "ids"])
+        e.forget()
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
                        F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"), F.col(text_col).alias("text"))

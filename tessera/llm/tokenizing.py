@@ -104,6 +104,10 @@ class WordEncoder:
             self.stops = {c: ids[0] for c in ".," if len(ids := self._encode([c])[0]) == 1 and ids[0]}
             size = self.library.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2") if size <= 1 << 16 else np.dtype("<u4")
+        self.forget()
+
+    def forget(self) -> None:
+        """Let go of the words seen so far. They can take hundreds of megabytes, and Spark keeps a worker for later tasks."""
         self.words = {"": _Words(), " ": _Words()}  # by what stands before the word
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
@@ -187,7 +191,7 @@ class WordEncoder:
 
     def _prepare(self, texts: list[str]) -> list:
         if sum(map(len, self.words.values())) > MOST_WORDS:
-            self.words = {"": _Words(), " ": _Words()}
+            self.forget()
         numbers = [self._numbers(t) for t in texts]
         self._learn()
         return numbers

@@ -1,6 +1,8 @@
 import random
 
-from tessera.llm.benchmarks import common_words, contaminated
+import numpy as np
+
+from tessera.llm.benchmarks import _groups, common_words, contaminated
 from tests.llm.helpers import ODD, docs
 
 
@@ -15,6 +17,12 @@ def test_longest_common_subsequence():
         assert common_words(a, b) == table[-1][-1]
 
 
+def test_passages_are_worked_on_in_groups_of_bounded_size():
+    first = np.array([0, 3, 4, 9, 30, 31])
+    assert list(_groups(first, 34, most=6)) == [(0, 2), (2, 3), (3, 4), (4, 6)]  # the fourth passage alone has more
+    assert list(_groups(first[:0], 0)) == []
+
+
 def test_finds_exact_and_reworded_items_and_nothing_else(spark):
     draw = random.Random(8)
     common = [f"c{i}" for i in range(60)]

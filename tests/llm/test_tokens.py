@@ -2,6 +2,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm.packing import pack
@@ -24,6 +25,18 @@ def test_word_table_gives_the_librarys_ids(name):
     assert [np.frombuffer(x, e.dtype).tolist() for x in e.encode(texts)] == want
 
 
+def test_workers_keep_no_words_after_packing(spark):
+    path = tokenizer_file("word_bpe_49k.json")
+    pack(docs(spark), path, end_id=2).count()
+
+    def held(batches):
+        for _ in batches:
+            pass
+        yield pa.RecordBatch.from_arrays([pa.array([sum(map(len, encoder(path).words.values()))])], ["words"])
+
+    assert {r["words"] for r in spark.range(64).repartition(16).mapInArrow(held, "words long").collect()} == {0}
+
+
 def test_counts_are_stored_once_and_found_again(spark, tmp_path):
     path, cache = tokenizer_file("byte_bpe_50k.json"), str(tmp_path / "cache")
     table = docs(spark)
