@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -28,7 +29,8 @@ from tessera.operators.backfill import backfill
 from tessera.operators.boosting import boosted_trees, log_odds
 from tessera.operators.spatial import nearest
 from tessera.plans import sites
-from tessera.plans.models import ALIAS, SEED, load_registered, median_fill, model_name, positive_probability, save_registered
+from tessera.plans.models import (ALIAS, SEED, in_few_partitions, load_registered, median_fill, model_name, positive_probability,
+                                  save_registered)
 from tessera.sources.tables import read_table, write_table
 
 SITE_MODEL = "site_survival"
@@ -36,6 +38,7 @@ FEATURES = sites.MODEL_FEATURES
 KEYS = ["county", "town", "village", "company", "format"]
 # probability a candidate must exceed to be recommended, per store format
 THRESHOLDS = {"convenience": 0.5, "supermarket": 0.7, "drugstore": 0.7}
+SVM_ROWS_PER_TASK = 250_000
 ASSERTIVE_GAP = 15.0  # score points above the cut from which the brief is assertive
 
 
@@ -118,15 +121,24 @@ def svm_margins(frame: DataFrame, strengths: Sequence[float] = (0.001, 0.01, 0.1
     """
     rows = typed_frame(frame)
     train = rows.where(~is_held_out(F.col("store_id")))
-    svm = LinearSVC(featuresCol="features", labelCol="is_operating", maxIter=200)
-    pipeline = Pipeline(stages=[*site_stages(train, scale=True), svm])
-    grid = ParamGridBuilder().addGrid(svm.regParam, list(strengths)).build()
-    search = CrossValidator(estimator=pipeline, estimatorParamMaps=grid,
-                            evaluator=BinaryClassificationEvaluator(labelCol="is_operating",
-                                                                    rawPredictionCol="rawPrediction"),
-                            numFolds=folds, seed=SEED, parallelism=4).fit(train)
-    chosen = one_standard_error_choice(strengths, search.avgMetrics, search.stdMetrics, folds)
-    model = pipeline.fit(train, {svm.regParam: chosen})
+    fill, assemble, scale = site_stages(train, scale=True)
+    filled = PipelineModel(stages=[fill, assemble])
+    # each fit takes up to 200 short jobs: the filled rows are kept, in as few partitions as hold some work each
+    kept = filled.transform(train).select("_raw", "is_operating").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        prepared = in_few_partitions(kept, SVM_ROWS_PER_TASK)
+        svm = LinearSVC(featuresCol="features", labelCol="is_operating", maxIter=200)
+        pipeline = Pipeline(stages=[scale, svm])
+        grid = ParamGridBuilder().addGrid(svm.regParam, list(strengths)).build()
+        search = CrossValidator(estimator=pipeline, estimatorParamMaps=grid,
+                                evaluator=BinaryClassificationEvaluator(labelCol="is_operating",
+                                                                        rawPredictionCol="rawPrediction"),
+                                numFolds=folds, seed=SEED, parallelism=len(strengths)).fit(prepared)
+        chosen = one_standard_error_choice(strengths, search.avgMetrics, search.stdMetrics, folds)
+        fitted = pipeline.fit(prepared, {svm.regParam: chosen})
+    finally:
+        kept.unpersist()
+    model = PipelineModel(stages=[*filled.stages, *fitted.stages])
     margin = vector_to_array(F.col("rawPrediction"))[1]
     return model.transform(rows.where(is_held_out(F.col("store_id")))).select(
         F.col("store_id").cast("long").alias("store_id"), margin.alias("margin"),

@@ -1,5 +1,7 @@
 """Laws of the store survival models, recommendations and explanations (sf0.01)."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +77,19 @@ def test_rating_bands_on_made_up_attributions(spark):
     frame = spark.createDataFrame(rows, "site string, feature string, attribution double")
     got = {(r.site, r.feature): r.rating for r in site_models.attribution_ratings(frame, ["site"]).collect()}
     assert got == {("s1", "x"): 1, ("s2", "x"): 5, ("s3", "x"): 3, ("s4", "x"): 4, ("s1", "y"): 3, ("s2", "y"): 3}
+
+
+def test_support_vectors_are_fitted_on_few_full_partitions(spark, sf001, monkeypatch):
+    rows = sites.site_model_frame(spark, sf001).repartition(8)
+    searched = []
+
+    class Search(site_models.CrossValidator):
+        def fit(self, dataset):
+            searched.append((dataset.rdd.getNumPartitions(), dataset.count()))
+            return SimpleNamespace(avgMetrics=[0.5, 0.9], stdMetrics=[0.0, 0.0])
+
+    monkeypatch.setattr(site_models, "CrossValidator", Search)
+    svm = site_models.svm_margins(rows, strengths=(0.01, 1.0)).toPandas()
+    held = rows.where(site_models.is_held_out(F.col("store_id"))).count()
+    assert searched == [(1, rows.count() - held)]
+    assert len(svm) == svm.store_id.nunique() == held
