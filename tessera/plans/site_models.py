@@ -249,13 +249,18 @@ def candidate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.select(*KEYS, *[F.col(c).cast("double").alias(c) for c in FEATURES])
 
 
-def recommend_sites_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every candidate site with the saved site model; written as a table."""
+def recommended_sites(spark: SparkSession, data_dir: str, candidates: DataFrame) -> DataFrame:
+    """``candidates`` scored with the saved site model; written as a table."""
     model, _ = site_model(spark, data_dir)
-    scored = model.transform(candidate_rows(spark, data_dir)).select(*KEYS, positive_probability().alias("probability"))
+    scored = model.transform(candidates).select(*KEYS, positive_probability().alias("probability"))
     return write_table(recommend(scored), "site_recommendations")
 
 
+def recommend_sites_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every candidate site with the saved site model; written as a table."""
+    return recommended_sites(spark, data_dir, candidate_rows(spark, data_dir))
+
+
 # ----------------------------------------------------------------------------- explanations
 
 
@@ -283,14 +288,13 @@ def attribution_ratings(attributed: DataFrame, keys: Sequence[str]) -> DataFrame
     return joined.select(*keys, "feature", "attribution", rating.alias("rating"))
 
 
-def candidate_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_table(site_attributions(spark, data_dir, candidate_rows(spark, data_dir), KEYS),
-                       "candidate_attributions")
+def candidate_attributions(spark: SparkSession, data_dir: str, candidates: DataFrame) -> DataFrame:
+    return write_table(site_attributions(spark, data_dir, candidates, KEYS), "candidate_attributions")
 
 
 def site_attribution_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 1 to 5 rating per candidate site and feature for the site report."""
-    return attribution_ratings(candidate_attributions(spark, data_dir), KEYS)
+    return attribution_ratings(candidate_attributions(spark, data_dir, candidate_rows(spark, data_dir)), KEYS)
 
 
 def site_brief(recommended: DataFrame, attributed: DataFrame) -> DataFrame:
@@ -312,16 +316,17 @@ def site_brief(recommended: DataFrame, attributed: DataFrame) -> DataFrame:
 
 
 def site_brief_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    recommended = recommend_sites_job(spark, data_dir)
-    return site_brief(recommended, candidate_attributions(spark, data_dir))
+    candidates = candidate_rows(spark, data_dir)
+    return site_brief(recommended_sites(spark, data_dir, candidates), candidate_attributions(spark, data_dir, candidates))
 
 
 def site_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole study: enrich, train on pooled formats, score, recommend and explain candidates."""
     frame = sites.site_model_frame(spark, data_dir)
     train_site_model(spark, frame, model_name(SITE_MODEL, data_dir))
-    recommended = recommend_sites_job(spark, data_dir)
-    brief = site_brief(recommended, candidate_attributions(spark, data_dir)).select(
+    candidates = candidate_rows(spark, data_dir)
+    recommended = recommended_sites(spark, data_dir, candidates)
+    brief = site_brief(recommended, candidate_attributions(spark, data_dir, candidates)).select(
         *KEYS, "driver_1", "driver_2", "tone")
     return recommended.join(brief, KEYS, "left")
 

@@ -93,3 +93,10 @@ def test_support_vectors_are_fitted_on_few_full_partitions(spark, sf001, monkeyp
     held = rows.where(site_models.is_held_out(F.col("store_id"))).count()
     assert searched == [(1, rows.count() - held)]
     assert len(svm) == svm.store_id.nunique() == held
+
+
+def test_a_site_brief_measures_its_candidates_once(spark, sf001, held_out, monkeypatch):
+    made, job = [], site_models.candidate_site_features_job
+    monkeypatch.setattr(site_models, "candidate_site_features_job", lambda *where: made.append(where) or job(*where))
+    assert site_models.site_brief_job(spark, sf001).count() > 0
+    assert len(made) == 1
